@@ -9,12 +9,17 @@ Heavy hitters use a Misra-Gries summary built per partition with pandas
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Task code of this module is shipped by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def misra_gries(batches: Iterator[pd.DataFrame], key: str, k: int) -> Iterator[pd.DataFrame]:
     """Per-partition Misra-Gries summary with at most ``k`` counters.
