@@ -10,9 +10,45 @@ RATIO = T.DecimalType(18, 4)
 WIDE = T.DecimalType(38, 6)
 
 
+#: Column types that appear in the declared schemas, by their Spark SQL names.
+TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def column_type(name: str) -> T.DataType:
+    """A column type from its Spark SQL name, ``decimal(p,s)`` included."""
+    name = name.strip().lower()
+    if name.startswith("decimal(") and name.endswith(")"):
+        precision, scale = (int(x) for x in name[len("decimal("):-1].split(","))
+        return T.DecimalType(precision, scale)
+    return TYPES[name]
+
+
 def ddl(text: str) -> T.StructType:
-    """Parse a ``name type, ...`` column list into a StructType."""
-    return T.StructType.fromDDL(text)
+    """A StructType from a ``name type, name type, ...`` column list (nullable columns).
+
+    Built in Python, so schemas exist before any Spark session starts.
+    """
+    fields = []
+    for part in text.replace(", ", ",").split(","):
+        if not part.strip():
+            continue
+        if part.strip()[0].isdigit():
+            # The scale of a decimal(p,s) split off by the comma: rejoin it.
+            name, typ = fields.pop()
+            fields.append((name, f"{typ},{part.strip()}"))
+            continue
+        name, typ = part.strip().split(None, 1)
+        fields.append((name, typ))
+    return T.StructType([T.StructField(n, column_type(t)) for n, t in fields])
 
 
 # Raw landing tables, as they arrive.

@@ -17,11 +17,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import hours_after
+from tillroll.schemas import ddl
 from tillroll.streaming.io import BatchLog, read_landing_stream, run_to_end
 
 LATENESS_HOURS = 48
 
-COUNTS_SCHEMA = T.StructType.fromDDL(
+COUNTS_SCHEMA = ddl(
     "window_start timestamp_ntz, event_window timestamp, order_id string, order_rows bigint"
 )
 

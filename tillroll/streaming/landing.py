@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.schemas import RAW
+from tillroll.schemas import RAW, ddl
 from tillroll.streaming.io import BatchLog, read_landing_stream, run_to_end
 
 #: How far behind the newest arrival time a repeat may still come.  Copies of
@@ -107,7 +107,7 @@ def review_quarantine(spark: SparkSession, landing: str, folder: str) -> DataFra
     from pyspark.sql import types as T
 
     run_to_end(start_review_quarantine(spark, landing, folder))
-    schema = T.StructType.fromDDL(QUARANTINE_SCHEMA)
+    schema = ddl(QUARANTINE_SCHEMA)
     return BatchLog(spark, f"{folder}/quarantine").read_all(schema).drop("batch_id")
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.schemas import ddl
 from tillroll.streaming.io import BatchLog, read_landing_stream, run_to_end
 
-STATUS_SCHEMA = T.StructType.fromDDL(
+STATUS_SCHEMA = ddl(
     "order_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
     "ingested_at timestamp_ntz, versions bigint"
 )
