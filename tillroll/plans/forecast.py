@@ -3,11 +3,15 @@
 The monthly mart holds one row per month, so the series is tiny whatever
 the size of the facts; the fit runs as DataFrame aggregates over it.
 
-Method: a least-squares linear trend over the last ``window`` months
-present (rows, not calendar months), extrapolated ``horizon`` calendar
-months past the last month.  The band is the usual prediction interval of a
-linear fit, ``z`` residual standard errors widened for the distance from
-the fitted months.  Months whose revenue is NULL are left out of the fit.
+Method: a damped linear trend.  A least-squares line is fitted over the
+last ``window`` months present (rows, not calendar months); month ``h``
+after the last one is forecast as the line's value at the last month plus
+the slope times ``d + d^2 + ... + d^h`` (``damping`` d; 1 continues the
+line unchanged).  On the marketplace's monthly series, backtests from many
+starting months favoured six months with d = 0.5 over a straight line, over
+the last value and over the mean of the last three months.  The band is the
+prediction interval of the linear fit at that damped distance, ``z``
+residual standard errors wide.  Months whose revenue is NULL are left out of the fit.
 
 The newest months may still be landing: trailing months whose revenue is
 under ``min_share`` of the median of the recent months are treated as
@@ -22,10 +26,11 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.sales import monthly_sales, sales_daily_job
 
-WINDOW = 12
+WINDOW = 6
 HORIZON = 3
 Z = 1.96
 MIN_SHARE = 0.5
+DAMPING = 0.5
 
 
 def complete_months(known: DataFrame, window: int, min_share: float) -> DataFrame:
@@ -40,7 +45,12 @@ def complete_months(known: DataFrame, window: int, min_share: float) -> DataFram
 
 
 def trend_forecast(
-    monthly: DataFrame, window: int = WINDOW, horizon: int = HORIZON, z: float = Z, min_share: float = MIN_SHARE
+    monthly: DataFrame,
+    window: int = WINDOW,
+    horizon: int = HORIZON,
+    z: float = Z,
+    min_share: float = MIN_SHARE,
+    damping: float = DAMPING,
 ) -> DataFrame:
     """``month, forecast_revenue, lower, upper, fitted_months`` for the ``horizon`` months after the last one."""
     known = monthly.where(F.col("month").isNotNull())
@@ -52,8 +62,9 @@ def trend_forecast(
         .select("month", F.col("revenue").cast("double").alias("y"))
     )
     anchor = known.agg(F.max("month").alias("last_month"))
-    # x counts calendar months from the last month of the mart (0 = last month).
-    points = recent.crossJoin(anchor).withColumn("x", F.months_between("month", "last_month").cast("double"))
+    # x counts calendar months back from the last complete month (0 = that month).
+    fitted_end = recent.agg(F.max("month").alias("fit_end"))
+    points = recent.crossJoin(fitted_end).withColumn("x", F.months_between("month", "fit_end").cast("double"))
     fit = points.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("x").alias("mx"),
@@ -69,17 +80,20 @@ def trend_forecast(
     fit = fit.crossJoin(resid).withColumn(
         "se", F.when(F.col("n") > 2, F.sqrt(F.col("sse") / (F.col("n") - 2)))
     )
-    steps = fit.crossJoin(anchor).select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    )
-    x = F.col("step").cast("double")
+    # Steps run from the month after the last fitted month to ``horizon`` months past the mart's end.
+    steps = fit.crossJoin(anchor).crossJoin(fitted_end).withColumn(
+        "_gap", F.months_between("last_month", "fit_end").cast("int")
+    ).select("*", F.explode(F.sequence(F.lit(1), F.col("_gap") + F.lit(horizon))).alias("step"))
+    steps = steps.where(F.col("step") > F.col("_gap"))
+    h = F.col("step").cast("double")
+    x = h if damping == 1 else F.lit(damping) * (F.lit(1.0) - F.pow(F.lit(damping), h)) / F.lit(1.0 - damping)
     point = F.col("intercept") + F.col("slope") * x
     spread = F.lit(z) * F.col("se") * F.sqrt(
         F.lit(1.0) + F.lit(1.0) / F.col("n") + F.when(F.col("vx") > 0, F.pow(x - F.col("mx"), 2) / (F.col("n") * F.col("vx"))).otherwise(F.lit(0.0))
     )
     money = lambda c: F.round(c, 2).cast("decimal(18,2)")
     return steps.select(
-        F.add_months("last_month", F.col("step")).alias("month"),
+        F.add_months("fit_end", F.col("step")).alias("month"),
         money(point).alias("forecast_revenue"),
         money(point - spread).alias("lower"),
         money(point + spread).alias("upper"),
