@@ -96,17 +96,14 @@ def contract_violations(df: DataFrame, contract: T.StructType, keys: Sequence[st
     value as text).  NULL always fits.  Names and order are checked first.
     """
     check_columns(df, contract)
-    parts = []
+    misfits = []
     for f in contract.fields:
         c = F.col(f.name)
         misfit = c.isNotNull() & c.try_cast(f.dataType).isNull()
-        parts.append(
-            df.where(misfit).select(*keys, F.lit(f.name).alias("column_name"), c.cast("string").alias("value"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        misfits.append(F.when(misfit, F.struct(F.lit(f.name).alias("column_name"), c.cast("string").alias("value"))))
+    # One pass over the rows: each row yields its misfit columns, usually none.
+    found = F.filter(F.array(*misfits), lambda m: m.isNotNull())
+    return df.select(*keys, F.explode(found).alias("_m")).select(*keys, "_m.column_name", "_m.value")
 
 
 # Reports.
@@ -127,21 +124,29 @@ class Check:
     high: object = None
 
 
+ROW_CHECKS = ("not_null", "non_negative", "range")
+
+
+def row_failures(check: Check) -> Column:
+    """Count of the rows violating a row-level check, as an aggregate expression."""
+    c = F.col(check.column)
+    if check.kind == "not_null":
+        return F.count_if(c.isNull())
+    if check.kind == "non_negative":
+        return F.count_if(c < 0)
+    low = check.low if isinstance(check.low, Column) else F.lit(check.low)
+    high = check.high if isinstance(check.high, Column) else F.lit(check.high)
+    return F.count_if((c < low) | (c > high))
+
+
 def failure_count(df: DataFrame, check: Check) -> DataFrame:
     """A one-row DataFrame ``(failures)`` for ``check`` over ``df``.
 
     Row checks count violating rows; uniqueness checks count distinct
     repeated values (or combinations).
     """
-    if check.kind == "not_null":
-        return df.agg(F.count_if(F.col(check.column).isNull()).alias("failures"))
-    if check.kind == "non_negative":
-        return df.agg(F.count_if(F.col(check.column) < 0).alias("failures"))
-    if check.kind == "range":
-        c = F.col(check.column)
-        low = check.low if isinstance(check.low, Column) else F.lit(check.low)
-        high = check.high if isinstance(check.high, Column) else F.lit(check.high)
-        return df.agg(F.count_if((c < low) | (c > high)).alias("failures"))
+    if check.kind in ROW_CHECKS:
+        return df.agg(row_failures(check).alias("failures"))
     if check.kind == "unique":
         return unique(df, check.column).agg(F.count(F.lit(1)).alias("failures"))
     if check.kind == "unique_together":
@@ -150,17 +155,34 @@ def failure_count(df: DataFrame, check: Check) -> DataFrame:
     raise ValueError(f"unknown check kind {check.kind!r}")
 
 
+def _report_row(check: Check, failures: Column) -> Column:
+    return F.struct(
+        F.lit(check.model).alias("model"),
+        F.lit(check.kind).alias("check"),
+        F.lit(check.column).alias("column"),
+        failures.cast("bigint").alias("failures"),
+    )
+
+
 def check_report(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Evaluate ``checks`` on the named models: ``model, check, column, failures, passed``."""
-    parts = [
-        failure_count(models[c.model], c).select(
-            F.lit(c.model).alias("model"),
-            F.lit(c.kind).alias("check"),
-            F.lit(c.column).alias("column"),
-            F.col("failures").cast("bigint").alias("failures"),
-        )
-        for c in checks
-    ]
+    """Evaluate ``checks`` on the named models: ``model, check, column, failures, passed``.
+
+    All row-level checks of one model share one scan and one aggregate
+    (a column of counts per check, turned into rows); each uniqueness check
+    is one grouped count.  The parts are unioned, so the report is one job.
+    """
+    parts = []
+    for model in dict.fromkeys(c.model for c in checks):
+        df = models[model]
+        own = [c for c in checks if c.model == model]
+        row_checks = [c for c in own if c.kind in ROW_CHECKS]
+        if row_checks:
+            counts = df.agg(*[row_failures(c).alias(f"_c{i}") for i, c in enumerate(row_checks)])
+            rows = F.array(*[_report_row(c, F.col(f"_c{i}")) for i, c in enumerate(row_checks)])
+            parts.append(counts.select(F.inline(rows)))
+        for c in own:
+            if c.kind not in ROW_CHECKS:
+                parts.append(failure_count(df, c).select(F.inline(F.array(_report_row(c, F.col("failures"))))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

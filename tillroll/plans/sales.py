@@ -54,12 +54,23 @@ def daily_sales(rows: DataFrame, date_col: str = "order_date") -> DataFrame:
     ``orders`` counts distinct non-NULL order ids, undoing the join fan-out;
     ``items`` counts non-NULL line numbers.  ``aov`` is 0 when no order id is
     present and NULL when revenue is NULL.  Sorted by date.
+
+    The distinct count is done in two plain aggregations: first per (date,
+    order), which rows already partitioned by ``order_id`` (the output of the
+    order-to-line join) satisfy without a shuffle, then per date over one
+    row per order.  A distinct aggregate would shuffle every sale row on
+    (date, order id) once more.
     """
-    agg = rows.groupBy(F.col(date_col).alias("order_date")).agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count("order_item_id").alias("items"),
-        money(F.sum("price")).alias("revenue"),
-        money(F.sum("freight_value")).alias("freight"),
+    per_order = rows.groupBy(F.col(date_col).alias("order_date"), "order_id").agg(
+        F.count("order_item_id").alias("_items"),
+        F.sum("price").alias("_revenue"),
+        F.sum("freight_value").alias("_freight"),
+    )
+    agg = per_order.groupBy("order_date").agg(
+        F.count("order_id").alias("orders"),
+        F.sum("_items").alias("items"),
+        money(F.sum("_revenue")).alias("revenue"),
+        money(F.sum("_freight")).alias("freight"),
     )
     aov = (
         F.when(F.col("revenue").isNull(), F.lit(None))
