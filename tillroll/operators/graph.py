@@ -8,9 +8,9 @@ the item may take its label's label.  Jumping shortens label chains and cut
 the rounds on the co-purchase graph from 13 to 8.  After convergence an
 item's label is the smallest item id in its component.  Each round is two
 aggregations with map-side partial minima, so a group or item with a huge
-number of memberships is reduced before the shuffle.  Labels are
-checkpointed every round to keep the plan short; the driver only sees the
-number of labels that changed.
+number of memberships is reduced before the shuffle.  Labels are written
+to the shared folder every round (one pass, lineage cut) to keep the plan
+short; the driver only sees whether any label changed.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import materialised
 
 
 def connected_components(edges: DataFrame, group: str, item: str, max_rounds: int = 100) -> DataFrame:
@@ -27,11 +27,9 @@ def connected_components(edges: DataFrame, group: str, item: str, max_rounds: in
     ``component`` is the smallest item id reachable through shared groups;
     ``size`` the number of items in that component.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
     pairs = edges.select(group, item).where(F.col(group).isNotNull() & F.col(item).isNotNull()).distinct()
-    pairs = pairs.checkpoint()
-    labels = pairs.select(item).distinct().withColumn("label", F.col(item)).checkpoint()
+    pairs = materialised(pairs, "pairs")
+    labels = materialised(pairs.select(item).distinct().withColumn("label", F.col(item)), "labels")
     for _ in range(max_rounds):
         with_label = pairs.join(labels, item)
         group_min = with_label.groupBy(group).agg(F.min("label").alias("glabel"))
@@ -43,8 +41,8 @@ def connected_components(edges: DataFrame, group: str, item: str, max_rounds: in
         updated = (
             stepped.join(targets, stepped["label"] == targets["_target"], "left")
             .select(item, F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
-            .checkpoint()
         )
+        updated = materialised(updated, "labels")
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = updated.drop("_old")
         if changed == 0:

@@ -35,6 +35,20 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tillroll/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def materialised(df, name: str = "table"):
+    """``df`` written once as a Parquet table under the shared folder and read back, lineage cut.
+
+    For a result read many times (by an estimator's passes, by several
+    downstream models, or by the next round of an iterative job) this runs
+    its plan once instead of once per read.  Unlike an eager
+    ``checkpoint()`` of an uncached plan, which computes it once to count
+    and again to write, the table is computed in one pass.
+    """
+    path = run_dir(df.sparkSession, f"materialised-{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has somewhere shared to write."""
     if not spark.sparkContext.getCheckpointDir():
