@@ -71,12 +71,12 @@ def enrich_items(items: DataFrame, products: DataFrame, sellers: DataFrame, salt
 def translate_categories(df: DataFrame, lookup: DataFrame, label: str = "product_category_name") -> DataFrame:
     """Add ``product_category_name_english`` for the exactly equal label; NULL when unknown.
 
-    The lookup is a fixed reference table (one row per label), so it is broadcast.
+    The lookup holds one row per label.  It is not broadcast by hint: Spark
+    broadcasts it when its measured size is under the broadcast threshold
+    (as a fixed reference table is), and shuffles otherwise.
     """
-    names = lookup.select(
-        F.col("product_category_name").alias(label), "product_category_name_english"
-    ).dropDuplicates([label])
-    return df.join(F.broadcast(names), label, "left")
+    names = lookup.select(F.col("product_category_name").alias(label), "product_category_name_english")
+    return df.join(names, label, "left")
 
 
 # Jobs.
