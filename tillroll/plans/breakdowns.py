@@ -259,8 +259,65 @@ def daily_revenue_ma7(daily: DataFrame) -> DataFrame:
     )
 
 
+def review_response_days_monthly(raw_reviews: DataFrame, raw_orders: DataFrame, within_days: int = 2) -> DataFrame:
+    """Per purchase month of the reviewed order: how fast reviews are answered.
+
+    Reviews are the latest row per review id.  ``answered`` counts reviews
+    with both a creation and an answer time; ``avg_days`` is the mean of
+    (answer - creation) in fractional days; ``answered_within_share`` is the
+    share of answered reviews answered within ``within_days`` days, rounded
+    half away from zero to 4 places.
+    """
+    reviews = stage_reviews(raw_reviews).join(order_months(raw_orders), "order_id", "left")
+    days = days_between("review_answer_ts", "review_creation_ts")
+    answered = reviews.where(F.col("review_answer_ts").isNotNull() & F.col("review_creation_ts").isNotNull())
+    agg = answered.groupBy("month").agg(
+        F.count(F.lit(1)).alias("answered"),
+        F.avg(days).alias("avg_days"),
+        F.count_if(days <= F.lit(float(within_days))).alias("_fast"),
+    )
+    return agg.select(
+        "month",
+        "answered",
+        "avg_days",
+        rounded_ratio(count_dec("_fast"), count_dec("answered"), 4).alias("answered_within_share"),
+    )
+
+
+def freight_share_monthly(rows: DataFrame) -> DataFrame:
+    """Per purchase month and buyer state: freight as a share of what buyers pay for sale lines.
+
+    Over sale rows with a line: ``price`` and ``freight`` are the sums;
+    ``freight_share = freight / (price + freight)`` over lines with both
+    values, rounded half away from zero to 4 places, NULL when that total is
+    0 or there are none.  The state key folds case and surrounding spaces.
+    """
+    lines = rows.where(F.col("order_item_id").isNotNull())
+    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    agg = lines.groupBy(month_start("order_date").alias("month"), folded("customer_state", upper=True).alias("state")).agg(
+        F.count(F.lit(1)).alias("items"),
+        money(F.sum("price")).alias("price"),
+        money(F.sum("freight_value")).alias("freight"),
+        F.sum(F.when(both, F.col("freight_value"))).alias("_f"),
+        F.sum(F.when(both, F.col("price") + F.col("freight_value"))).alias("_t"),
+    )
+    return agg.select(
+        "month", "state", "items", "price", "freight",
+        rounded_ratio(F.col("_f").cast("decimal(28,2)"), F.col("_t").cast("decimal(28,2)"), 4).alias("freight_share"),
+    )
+
+
 # Jobs.
 
+def review_response_days_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return review_response_days_monthly(t.order_reviews, t.order_headers)
+
+
+def freight_share_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return freight_share_monthly(sale_rows_from(Tables(spark, base_dir), ["customer_unique_id", "customer_state"]))
+
+
 def payments_vs_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return payments_vs_items(t.order_items, t.payments)
