@@ -37,6 +37,28 @@ def salted_left_join(
     return salted_fact.join(salted_dim, [key, "_salt"], "left").drop("_salt")
 
 
+def left_join_split_right(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left LEFT JOIN right USING (key)``, written so that a hot key can be split on either side.
+
+    Adaptive execution splits an oversized join partition only on a side
+    whose rows may be replicated safely: for a left outer join that is the
+    left side alone.  When one key of the *right* side holds a large share
+    of its rows (one order with a huge number of lines), the plain left join
+    would leave that key to one task.  Written as an inner join (both sides
+    splittable) plus the left rows without a match (a left anti join, also
+    splittable), padded with NULLs, the result is the same: every match once,
+    every unmatched left row once, NULL keys included.
+    """
+    right_cols = [c for c in right.columns if c != key]
+    out_cols = [key] + [c for c in left.columns if c != key] + right_cols
+    matched = left.join(right, key, "inner").select(*out_cols)
+    unmatched = left.join(right.select(key), key, "left_anti").select(
+        *[key] + [c for c in left.columns if c != key],
+        *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols],
+    )
+    return matched.unionByName(unmatched)
+
+
 def with_params(df: DataFrame, params: DataFrame) -> DataFrame:
     """Attach one parameter row to every row; no parameter row gives no rows.
 

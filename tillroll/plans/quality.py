@@ -151,7 +151,7 @@ def kpi_scorecard(rows: DataFrame, definitions: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
     )
     kpis = definitions.select("kpi", "acceptable_range")
-    joined = monthly.crossJoin(F.broadcast(kpis))
+    joined = monthly.crossJoin(kpis)
     value = F.lit(None).cast("decimal(18,4)")
     for name, (num, den) in reversed(list(KPI_FORMULAS.items())):
         n = F.col(num).cast("decimal(28,2)") if num == "revenue" else count_dec(num)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
 from tillroll.functions.numeric import count_dec, money, ratio, rounded, rounded_ratio
+from tillroll.operators.joins import left_join_split_right
 from tillroll.plans.enrich import enrich_items, orders_with_buyer
 from tillroll.plans.staging import stage_customers, stage_order_items, stage_orders, stage_products, stage_sellers
 from tillroll.sources.tables import Tables
@@ -33,8 +34,10 @@ def sale_rows(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = EXC
 
     The status filter is pushed to the order scan; the join shuffles both
     sides by ``order_id`` (or reads co-bucketed tables without a shuffle).
+    It is written as matched rows plus unmatched orders, so that an order
+    with a huge number of lines can be split across tasks.
     """
-    return exclude_statuses(orders, statuses).join(items, "order_id", "left")
+    return left_join_split_right(exclude_statuses(orders, statuses), items, "order_id")
 
 
 def sale_rows_from(t: Tables, buyer_columns: Sequence[str] = ("customer_unique_id",)) -> DataFrame:
