@@ -111,6 +111,10 @@ class Build:
             return self.store.current(name) is not None
         return self.store.marked(name)
 
+    def define(self, name: str) -> DataFrame:
+        """The lazy definition of one model over the models built so far (nothing is stored)."""
+        return self._defs[name](self.models)
+
     def build(self, name: str) -> DataFrame:
         """Build one model from already built upstream models."""
         if name in STORED and self.finished(name):

@@ -131,8 +131,9 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def mark(self, name: str) -> None:
-        """Record that ``name`` finished (for models that are not stored as tables)."""
-        self.spark.range(1).write.mode("overwrite").parquet(f"{self.folder}/_done/{name}")
+        """Record that ``name`` finished (for models that are not stored as tables): an empty marker file."""
+        fs, p = self._fs(f"{self.folder}/_done/{name}")
+        fs.create(p, True).close()
 
     def marked(self, name: str) -> bool:
-        return self.exists(f"{self.folder}/_done/{name}/_SUCCESS")
+        return self.exists(f"{self.folder}/_done/{name}")
