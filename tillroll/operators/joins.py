@@ -49,12 +49,11 @@ def left_join_split_right(left: DataFrame, right: DataFrame, key: str) -> DataFr
     splittable), padded with NULLs, the result is the same: every match once,
     every unmatched left row once, NULL keys included.
     """
-    right_cols = [c for c in right.columns if c != key]
-    out_cols = [key] + [c for c in left.columns if c != key] + right_cols
-    matched = left.join(right, key, "inner").select(*out_cols)
+    right_fields = [f for f in right.schema.fields if f.name != key]
+    left_cols = [key] + [c for c in left.columns if c != key]
+    matched = left.join(right, key, "inner").select(*left_cols, *[f.name for f in right_fields])
     unmatched = left.join(right.select(key), key, "left_anti").select(
-        *[key] + [c for c in left.columns if c != key],
-        *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols],
+        *left_cols, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right_fields]
     )
     return matched.unionByName(unmatched)
 

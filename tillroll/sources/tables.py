@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.schemas import RAW
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Scan one table; Catalyst prunes columns and pushes filters into the scan.
+
+    Landing tables are read with their declared schema, so no file footer is
+    opened on the driver to infer it (a fifth of the cost of a small job's
+    planning).  A stored column of another type fails the read; a declared
+    column missing from the files reads as NULL.  Other tables infer their
+    schema.
+    """
+    reader = spark.read.schema(RAW[name]) if name in RAW else spark.read
+    return reader.parquet(table_path(base_dir, name))
 
 
 class Tables:

@@ -121,17 +121,22 @@ def track_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     before = _contribution(st)
     index = {line: i for i, line in enumerate(st["lines"])}
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            line = _none_if_nan(row.line)
-            arrival = int(row.arrival)
-            if line is None:
-                if st["arrival"] is None or arrival > st["arrival"]:
-                    st.update(has_order=True, arrival=arrival, selling=bool(row.selling),
-                              order_date=_none_if_nan(row.order_date))
-            else:
-                line = int(line)
-                price = _none_if_nan(row.price_c)
-                freight = _none_if_nan(row.freight_c)
+        # Each Arrow chunk is reduced with pandas first: its newest order version,
+        # and the newest version of each of its lines.
+        is_order = pdf["line"].isna()
+        orders = pdf[is_order]
+        if len(orders):
+            newest = orders.loc[orders["arrival"].idxmax()]
+            arrival = int(newest["arrival"])
+            if st["arrival"] is None or arrival > st["arrival"]:
+                st.update(has_order=True, arrival=arrival, selling=bool(newest["selling"]),
+                          order_date=_none_if_nan(newest["order_date"]))
+        lines = pdf[~is_order]
+        if len(lines):
+            latest = lines.sort_values("arrival", kind="stable").drop_duplicates("line", keep="last")
+            for line, arrival, price, freight in zip(latest["line"], latest["arrival"], latest["price_c"], latest["freight_c"]):
+                line, arrival = int(line), int(arrival)
+                price, freight = _none_if_nan(price), _none_if_nan(freight)
                 price = None if price is None else int(price)
                 freight = None if freight is None else int(freight)
                 i = index.get(line)
