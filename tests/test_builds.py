@@ -75,6 +75,8 @@ def test_upsert_does_not_depend_on_batches(spark, odd, tmp_path):
     versions = order_versions(Tables(spark, odd).order_headers)
     merged = upsert_in_batches(spark, versions, ["order_id"], "orders")
     assert_same_rows(merged, current_orders(Tables(spark, odd).order_headers))
+    for every in (1, 100):
+        assert_same_rows(upsert_in_batches(spark, versions, ["order_id"], "orders", compact_every=every), merged)
     once = merge_latest(None, versions, ["order_id"])
     assert_same_rows(merge_latest(once, versions, ["order_id"]), once)
 

@@ -69,25 +69,44 @@ def monthly_batches(spark: SparkSession, df: DataFrame) -> list:
     return [r["m"] for r in months.collect()]
 
 
-def upsert_in_batches(spark: SparkSession, versions: DataFrame, keys: Sequence[str], job: str) -> DataFrame:
+#: Batches merged on read before the stored table is compacted into a new copy.
+COMPACT_EVERY = 6
+
+
+def upsert_in_batches(
+    spark: SparkSession, versions: DataFrame, keys: Sequence[str], job: str, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Apply landed rows month by month (by ``ingested_at``) to a stored current-state table.
 
-    Each merge writes a new copy of the table beside the previous one, never
-    over the copy it reads, so an interrupted merge leaves the last good copy
-    intact.  Returns the final stored table, read back.
+    The stored table is merged on read: a compacted copy plus the deltas of
+    the batches applied since.  Each batch writes only its own newest row
+    per key, into a folder named after the batch, so a batch costs work in
+    proportion to its own size rather than to the whole table, and a rerun
+    of a batch rewrites the same folder with the same rows.  Every
+    ``compact_every`` batches, and at the end, the copy and its deltas are
+    merged (newest ``ingested_at`` wins, so an older version never replaces
+    a newer one and the order of merging does not matter) into a new copy
+    beside the old one, never over a path it reads.  Returns the final
+    compacted table, read back.
     """
     folder = run_dir(spark, job)
-    state_path = None
-    for i, month in enumerate(monthly_batches(spark, versions)):
-        month_col = F.trunc(F.col(ARRIVAL).cast("date"), "month")
-        batch = versions.where(month_col == F.lit(month))
-        state = spark.read.parquet(state_path) if state_path else None
-        out = f"{folder}/v{i:05d}"
-        merge_latest(state, batch, keys).write.mode("errorifexists").parquet(out)
-        state_path = out
-    if state_path is None:
+    base: str | None = None
+    deltas: list[str] = []
+    month_col = F.trunc(F.col(ARRIVAL).cast("date"), "month")
+    months = monthly_batches(spark, versions)
+    for i, month in enumerate(months):
+        delta = f"{folder}/delta-{i:05d}"
+        newest_version(versions.where(month_col == F.lit(month)), list(keys)).write.mode("overwrite").parquet(delta)
+        deltas.append(delta)
+        if len(deltas) >= compact_every or i == len(months) - 1:
+            parts = ([base] if base else []) + deltas
+            merged = merge_latest(None, spark.read.parquet(*parts), keys)
+            base = f"{folder}/table-{i:05d}"
+            merged.write.mode("errorifexists").parquet(base)
+            deltas = []
+    if base is None:
         return versions.limit(0)
-    return spark.read.parquet(state_path)
+    return spark.read.parquet(base)
 
 
 # Jobs.
