@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.functions.numeric import count_dec, rounded
 from tillroll.plans.sales import EXCLUDED_STATUSES
-from tillroll.streaming.io import read_landing_stream, run_to_end
+from tillroll.streaming.io import DRAIN, read_landing_stream, run_to_end
 
 # Task code of this module is shipped by value, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -171,7 +171,12 @@ def sales_deltas(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def start_sales_daily(
-    spark: SparkSession, orders_landing: str, lines_landing: str, folder: str, files_per_trigger: int = 4
+    spark: SparkSession,
+    orders_landing: str,
+    lines_landing: str,
+    folder: str,
+    files_per_trigger: int = 4,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     orders = read_landing_stream(spark, orders_landing, "order_headers", files_per_trigger)
     lines = read_landing_stream(spark, lines_landing, "order_items", files_per_trigger)
@@ -181,7 +186,7 @@ def start_sales_daily(
         .option("path", f"{folder}/deltas")
         .option("checkpointLocation", f"{folder}/checkpoint")
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 

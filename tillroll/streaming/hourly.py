@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import hours_after
 from tillroll.schemas import ddl
-from tillroll.streaming.io import BatchLog, read_landing_stream, run_to_end
+from tillroll.streaming.io import DRAIN, BatchLog, read_landing_stream, run_to_end
 
 LATENESS_HOURS = 48
 
@@ -65,14 +65,20 @@ def hourly_totals(counts: DataFrame) -> DataFrame:
     )
 
 
-def start_hourly_orders(spark: SparkSession, landing: str, folder: str, files_per_trigger: int = 4) -> StreamingQuery:
+def start_hourly_orders(
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    files_per_trigger: int = 4,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     log = BatchLog(spark, f"{folder}/counts")
     counts = hourly_order_counts(read_landing_stream(spark, landing, "order_headers", files_per_trigger))
     return (
         counts.writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: log.write(df, batch_id))
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 

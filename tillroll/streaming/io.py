@@ -20,6 +20,10 @@ from tillroll.schemas import RAW
 
 BATCH = "batch_id"
 
+#: Default trigger of the ``start_*`` jobs: process what has landed, then stop.
+#: Pass for example ``{"processingTime": "1 minute"}`` to run continuously.
+DRAIN = {"availableNow": True}
+
 
 def read_landing_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the landing table ``table`` from the Parquet files arriving under ``folder``.

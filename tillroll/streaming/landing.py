@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.schemas import RAW, ddl
-from tillroll.streaming.io import BatchLog, read_landing_stream, run_to_end
+from tillroll.streaming.io import DRAIN, BatchLog, read_landing_stream, run_to_end
 
 #: How far behind the newest arrival time a repeat may still come.  Copies of
 #: a line carry the same arrival time and streams arrive in arrival order, so
@@ -35,7 +35,14 @@ def dedup_lines(lines: DataFrame, horizon: str = REPEAT_HORIZON) -> DataFrame:
     )
 
 
-def start_items_dedup(spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_trigger: int = 4) -> StreamingQuery:
+def start_items_dedup(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    checkpoint: str,
+    files_per_trigger: int = 4,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Append de-duplicated order lines from ``landing`` to the Parquet table at ``target``.
 
     The file sink and the checkpoint commit each batch exactly once.
@@ -46,7 +53,7 @@ def start_items_dedup(spark: SparkSession, landing: str, target: str, checkpoint
         .option("path", target)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
@@ -77,7 +84,13 @@ def split_reviews(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 QUARANTINE_SCHEMA = "review_id string, order_id string, review_score int, ingested_at timestamp_ntz, reason string"
 
 
-def start_review_quarantine(spark: SparkSession, landing: str, folder: str, files_per_trigger: int = 4) -> StreamingQuery:
+def start_review_quarantine(
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    files_per_trigger: int = 4,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Append valid reviews to ``folder/reviews`` and bad ones to ``folder/quarantine``.
 
     Each micro-batch is read once and split; both outputs are written per
@@ -97,7 +110,7 @@ def start_review_quarantine(spark: SparkSession, landing: str, folder: str, file
     return (
         stream.writeStream.foreachBatch(land)
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 

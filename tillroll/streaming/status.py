@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.schemas import ddl
-from tillroll.streaming.io import BatchLog, read_landing_stream, run_to_end
+from tillroll.streaming.io import DRAIN, BatchLog, read_landing_stream, run_to_end
 
 STATUS_SCHEMA = ddl(
     "order_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
@@ -44,14 +44,20 @@ def order_status_updates(orders: DataFrame) -> DataFrame:
     )
 
 
-def start_order_status(spark: SparkSession, landing: str, folder: str, files_per_trigger: int = 4) -> StreamingQuery:
+def start_order_status(
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    files_per_trigger: int = 4,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     log = BatchLog(spark, f"{folder}/status")
     updates = order_status_updates(read_landing_stream(spark, landing, "order_headers", files_per_trigger))
     return (
         updates.writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: log.write(df, batch_id))
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
