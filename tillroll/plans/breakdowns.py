@@ -18,7 +18,7 @@ from tillroll.functions.timeseries import growth, moving_average, series_window
 from tillroll.plans.current import current_items, current_orders
 from tillroll.plans.enrich import translate_categories
 from tillroll.plans.sales import sale_rows_from
-from tillroll.plans.staging import stage_customers, stage_payments, stage_reviews
+from tillroll.plans.staging import stage_customers, stage_payments, stage_products, stage_reviews
 from tillroll.sources.tables import Tables
 
 
@@ -307,8 +307,43 @@ def freight_share_monthly(rows: DataFrame) -> DataFrame:
     )
 
 
+def category_review_score(raw_reviews: DataFrame, raw_items: DataFrame, products: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per English category: reviews of orders holding it, scored reviews, mean score and low-score share.
+
+    Reviews are the latest row per review id.  An order's categories come
+    from its current lines (copies of a product row count once); a review
+    counts once for every distinct category of its order, NULL category
+    (unknown label or product) being its own group.  Mean and share are
+    rounded half away from zero to 4 places, NULL without scored reviews.
+    """
+    labels = stage_products(products).select("product_id", "product_category_name").dropDuplicates(["product_id"])
+    lines = current_items(raw_items).select("order_id", "product_id").join(labels, "product_id", "left")
+    categories = translate_categories(lines, lookup).select(
+        "order_id", F.col("product_category_name_english").alias("category")
+    ).distinct()
+    reviews = stage_reviews(raw_reviews).select("review_id", "order_id", "review_score")
+    agg = reviews.join(categories, "order_id", "inner").groupBy("category").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("review_score").alias("scored"),
+        F.sum("review_score").alias("_score_sum"),
+        F.count_if(F.col("review_score").isin(1, 2)).alias("_low"),
+    )
+    return agg.select(
+        "category",
+        "reviews",
+        "scored",
+        rounded_ratio(count_dec("_score_sum"), count_dec("scored"), 4).alias("avg_score"),
+        rounded_ratio(count_dec("_low"), count_dec("scored"), 4).alias("low_share"),
+    )
+
+
 # Jobs.
 
+def category_review_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return category_review_score(t.order_reviews, t.order_items, t.products, t.category_names)
+
+
 def review_response_days_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return review_response_days_monthly(t.order_reviews, t.order_headers)
