@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
+from tests.test_reference_sql import JOBS
 from tillroll.plans.publish import bucketed_sales_daily
 from tillroll.plans.sales import sales_daily_job
 from tillroll.plans.staging import stage_orders
@@ -50,3 +53,9 @@ def test_bucketed_order_join_does_not_shuffle_the_facts(spark, sf001, tmp_path):
     assert "Exchange hashpartitioning(customer_id" in plan, "the plan should still show the other shuffles"
     # The order-to-line join reads both bucketed scans directly: no exchange below it on order_id.
     assert "Exchange hashpartitioning(order_id" not in plan
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - {"orders_upsert", "reviews_upsert", "quarantine_bad_orders", "date_layout_scan"}))
+def test_jobs_keep_work_in_the_jvm(spark, sf0001, name):
+    plan = plan_of(JOBS[name](spark, sf0001))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
