@@ -125,3 +125,21 @@ def test_review_quarantine_splits_every_row_once(spark, tmp_path):
     from tillroll.streaming.landing import landed_reviews
 
     assert [r.review_id for r in landed_reviews(spark, folder).collect()] == ["r1"]
+
+
+def test_upsert_log_compaction_keeps_the_latest_rows(spark, tmp_path):
+    from tillroll.schemas import ddl
+    from tillroll.streaming.io import BatchLog
+
+    schema = ddl("k string, v int")
+    log = BatchLog(spark, str(tmp_path / "log"))
+    log.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.write(spark.createDataFrame([("a", 2)], schema), 1)
+    log.compact(schema, ["k"])
+    log.compact(schema, ["k"])
+    log.write(spark.createDataFrame([("b", 3), ("c", 3)], schema), 2)
+    log.write(spark.createDataFrame([("b", 3), ("c", 3)], schema), 2)
+    assert sorted(map(tuple, log.read_latest(schema, ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 3)]
+    assert sorted(p.name for p in (tmp_path / "log").iterdir()) == [
+        "base-000000000001", "batch-000000000000", "batch-000000000001", "batch-000000000002"
+    ]

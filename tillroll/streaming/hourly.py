@@ -86,5 +86,8 @@ def start_hourly_orders(
 def hourly_orders(spark: SparkSession, landing: str, folder: str) -> DataFrame:
     """Run the hourly counts to the end of ``landing``; return one row per purchase hour."""
     run_to_end(start_hourly_orders(spark, landing, folder))
-    latest = BatchLog(spark, f"{folder}/counts").read_latest(COUNTS_SCHEMA, ["window_start", "event_window", "order_id"])
+    log = BatchLog(spark, f"{folder}/counts")
+    keys = ["window_start", "event_window", "order_id"]
+    log.compact(COUNTS_SCHEMA, keys)
+    latest = log.read_latest(COUNTS_SCHEMA, keys)
     return hourly_totals(latest)

@@ -70,4 +70,5 @@ def order_status_table(spark: SparkSession, folder: str) -> DataFrame:
 def order_status(spark: SparkSession, landing: str, folder: str) -> DataFrame:
     """Run the status upserts to the end of ``landing``; return the status table."""
     run_to_end(start_order_status(spark, landing, folder))
+    BatchLog(spark, f"{folder}/status").compact(STATUS_SCHEMA, ["order_id"])
     return order_status_table(spark, folder)
