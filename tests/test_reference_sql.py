@@ -43,6 +43,7 @@ JOBS = {
     "review_response_days_monthly": breakdowns.review_response_days_monthly_job,
     "freight_share_monthly": breakdowns.freight_share_monthly_job,
     "category_review_score": breakdowns.category_review_score_job,
+    "seller_state_delivery_monthly": breakdowns.seller_state_delivery_monthly_job,
     "payments_vs_items": breakdowns.payments_vs_items_job,
     "payment_mix_monthly": breakdowns.payment_mix_monthly_job,
     "review_score_monthly": breakdowns.review_score_monthly_job,

@@ -18,7 +18,7 @@ from tillroll.functions.timeseries import growth, moving_average, series_window
 from tillroll.plans.current import current_items, current_orders
 from tillroll.plans.enrich import translate_categories
 from tillroll.plans.sales import sale_rows_from
-from tillroll.plans.staging import stage_customers, stage_payments, stage_products, stage_reviews
+from tillroll.plans.staging import stage_customers, stage_payments, stage_products, stage_reviews, stage_sellers
 from tillroll.sources.tables import Tables
 
 
@@ -337,8 +337,52 @@ def category_review_score(raw_reviews: DataFrame, raw_items: DataFrame, products
     )
 
 
+def seller_state_delivery_monthly(raw_orders: DataFrame, raw_items: DataFrame, raw_sellers: DataFrame) -> DataFrame:
+    """Per purchase month and seller state: delivered orders, on-time share and mean days to deliver.
+
+    Orders are current versions with purchase and customer delivery times.
+    An order counts once for every distinct seller state among the sellers
+    of its current lines (state folded for case and surrounding spaces;
+    NULL for unknown sellers).  On time means delivered before the day after
+    the estimated date.  The share is rounded half away from zero to 4
+    places; ``avg_days`` is fractional days as a double.
+    """
+    delivered = current_orders(raw_orders).where(
+        F.col("order_purchase_ts").isNotNull() & F.col("order_delivered_customer_ts").isNotNull()
+    )
+    deadline = F.date_add("order_estimated_delivery_date", 1).cast("timestamp_ntz")
+    orders = delivered.select(
+        "order_id",
+        month_start("order_purchase_ts").alias("month"),
+        (F.col("order_delivered_customer_ts") < deadline).alias("on_time"),
+        days_between("order_delivered_customer_ts", "order_purchase_ts").alias("days"),
+    )
+    states = stage_sellers(raw_sellers).select("seller_id", folded("seller_state", upper=True).alias("state")).distinct()
+    order_states = (
+        current_items(raw_items).select("order_id", "seller_id").distinct()
+        .join(states, "seller_id", "left")
+        .select("order_id", "state")
+        .distinct()
+    )
+    agg = orders.join(order_states, "order_id", "inner").groupBy("month", "state").agg(
+        F.count(F.lit(1)).alias("delivered"),
+        F.count_if("on_time").alias("on_time"),
+        F.avg("days").alias("avg_days"),
+    )
+    return agg.select(
+        "month", "state", "delivered", "on_time",
+        rounded_ratio(count_dec("on_time"), count_dec("delivered"), 4).alias("on_time_share"),
+        "avg_days",
+    )
+
+
 # Jobs.
 
+def seller_state_delivery_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return seller_state_delivery_monthly(t.order_headers, t.order_items, t.sellers)
+
+
 def category_review_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return category_review_score(t.order_reviews, t.order_items, t.products, t.category_names)
