@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows

@@ -6,7 +6,6 @@ import time
 from datetime import date, datetime
 from decimal import Decimal as D
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows

@@ -9,12 +9,11 @@ once per build.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.checks import Check, check_report, conform, failure_count
+from tillroll.operators.checks import Check, check_report, conform
 from tillroll.plans.enrich import enrich_items, enrich_orders
 from tillroll.plans.marts import monthly_growth, monthly_kpis, yoy_anomalies
 from tillroll.plans.quality import STAGING_CHECKS, mart_checks

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.enrich import enrich_items, orders_with_buyer
 from tillroll.plans.marts import monthly_kpis_job
 from tillroll.plans.sales import daily_sales, exclude_statuses, sales_daily_job
 from tillroll.plans.staging import stage_customers, stage_order_items, stage_orders, stage_products, stage_sellers

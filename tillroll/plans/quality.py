@@ -21,7 +21,6 @@ from tillroll.plans.staging import (
     stage_sellers,
 )
 from tillroll.schemas import ddl
-from tillroll.session import materialised
 from tillroll.sources.tables import Tables
 
 # The declared checks of the staging models.
@@ -82,12 +81,11 @@ def mart_checks(yoy_floor=None, yoy_cap=None) -> list[Check]:
     return checks
 
 
-def build_models(t: Tables, store_daily: bool = False) -> dict[str, DataFrame]:
+def build_models(t: Tables) -> dict[str, DataFrame]:
     """The fourteen models as lazy DataFrames, wired by their lineage.
 
-    With ``store_daily`` the daily mart (one row per date) is computed once
-    into the checkpoint folder and the monthly marts read that copy, as a
-    build reads the stored daily table.
+    Several checks read the same upstream models; within one report job
+    adaptive execution reuses their shared shuffle stages.
     """
     m: dict[str, DataFrame] = {
         "stage_orders": stage_orders(t.order_headers),
@@ -103,8 +101,6 @@ def build_models(t: Tables, store_daily: bool = False) -> dict[str, DataFrame]:
     from tillroll.plans.sales import sale_rows
 
     m["sales_daily"] = daily_sales(sale_rows(m["orders_enriched"], m["items_enriched"]))
-    if store_daily:
-        m["sales_daily"] = materialised(m["sales_daily"])
     m["sales_monthly"] = monthly_sales(m["sales_daily"])
     m["monthly_kpis"] = monthly_kpis(m["sales_monthly"])
     m["monthly_growth"] = monthly_growth(m["sales_monthly"], t.yoy_params)
