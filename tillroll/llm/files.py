@@ -11,7 +11,7 @@ def open_output(path: str) -> NativeFile:
     """A new file at ``path`` (a URI or an absolute path); missing folders are made."""
     store, inner = fs.FileSystem.from_uri(path)
     store.create_dir(inner.rpartition("/")[0], recursive=True)
-    return store.open_output_stream(inner)
+    return store.open_output_stream(inner, compression=None)
 
 
 def open_input(path: str) -> NativeFile:
