@@ -178,6 +178,19 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def only_accepted(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``documents`` whose text is told with enough confidence, as they are."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in text_batches(batches):
+            found = [known.predict(t) for t in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array([x != UNKNOWN and y >= known.threshold for x, y in found]))
+
+    return documents.mapInArrow(per_batch, documents.schema)
+
+
 def held_out() -> Column:
     """True for the quarter of documents that is never learned from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
