@@ -91,18 +91,18 @@ class GrayIndex:
         place = np.arange(len(group)) - np.repeat(begins, sizes)
         self.prints = prints
         self.labels = np.arange(len(prints))
-        ones, zeros, which = prints, ~prints, np.repeat(np.arange(len(begins)), sizes)
+        ones, zeros, which, last = prints, ~prints, np.repeat(np.arange(len(begins)), sizes), np.arange(len(prints))
         shared = [np.full(len(prints), ~np.uint64(0))]
-        self.ones, self.starts, first = [ones], [], np.arange(len(prints))
-        self.first = [first]
+        self.ones, self.starts, self.last = [ones], [], [last]
         while True:
             place = place // FAN_OUT
             new = np.append(True, (which[1:] != which[:-1]) | (place[1:] != place[:-1]))
             starts = np.flatnonzero(new)
             ones, zeros = np.bitwise_and.reduceat(ones, starts), np.bitwise_and.reduceat(zeros, starts)
-            which, place, first = which[starts], place[starts], first[starts]
+            last = np.append(last[starts[1:] - 1], last[-1])
+            which, place = which[starts], place[starts]
             self.ones.append(ones)
-            self.first.append(first)
+            self.last.append(last)
             self.starts.append(np.append(starts, len(new)))
             shared.append(ones | zeros)
             if len(starts) == len(begins):
@@ -130,7 +130,8 @@ class GrayIndex:
             apart = np.bitwise_count((self.prints[asked] ^ self.ones[level][node]) & self.own[level][node])
             differ = differ + apart
             mine = self.labels[asked]
-            keep = (differ <= distance) & ~((self.low[level][node] == mine) & (self.high[level][node] == mine))
+            keep = (differ <= distance) & (self.last[level][node] > asked)
+            keep &= (self.low[level][node] != mine) | (self.high[level][node] != mine)
             asked, node, differ = asked[keep], node[keep], differ[keep]
             if level == 0:
                 return asked, node
