@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.session import materialised
 
 
-def connected_components(edges: DataFrame, group: str, item: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, group: str, item: str) -> DataFrame:
     """``item, component, size`` for every non-NULL item in ``edges`` (``group``, ``item`` pairs).
 
     ``component`` is the smallest item id reachable through shared groups;
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, group: str, item: str, max_rounds: in
     pairs = edges.select(group, item).where(F.col(group).isNotNull() & F.col(item).isNotNull()).distinct()
     pairs = materialised(pairs, "pairs")
     labels = materialised(pairs.select(item).distinct().withColumn("label", F.col(item)), "labels")
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         with_label = pairs.join(labels, item)
         group_min = with_label.groupBy(group).agg(F.min("label").alias("glabel"))
         proposed = pairs.join(group_min, group).groupBy(item).agg(F.min("glabel").alias("new_label"))
@@ -47,7 +47,5 @@ def connected_components(edges: DataFrame, group: str, item: str, max_rounds: in
         labels = updated.drop("_old")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(item, F.col("label").alias("component"), "size")

@@ -17,7 +17,7 @@ from tillroll.operators.checks import Check, check_report, conform
 from tillroll.plans.enrich import enrich_items, enrich_orders
 from tillroll.plans.marts import monthly_growth, monthly_kpis, yoy_anomalies
 from tillroll.plans.quality import STAGING_CHECKS, mart_checks
-from tillroll.plans.sales import daily_sales, monthly_sales, sale_rows
+from tillroll.plans.sales import daily_sales_from, monthly_sales
 from tillroll.plans.staging import (
     stage_customers,
     stage_order_items,
@@ -74,7 +74,7 @@ def _definitions(t: Tables) -> dict[str, Callable[[dict[str, DataFrame]], DataFr
         "stage_reviews": lambda m: stage_reviews(t.order_reviews),
         "orders_enriched": lambda m: enrich_orders(m["stage_orders"], m["stage_customers"]),
         "items_enriched": lambda m: enrich_items(m["stage_order_items"], m["stage_products"], m["stage_sellers"]),
-        "sales_daily": lambda m: daily_sales(sale_rows(m["orders_enriched"], m["items_enriched"])),
+        "sales_daily": lambda m: daily_sales_from(m["orders_enriched"], m["items_enriched"]),
         "sales_monthly": lambda m: monthly_sales(m["sales_daily"]),
         "monthly_kpis": lambda m: monthly_kpis(m["sales_monthly"]),
         "monthly_growth": lambda m: monthly_growth(m["sales_monthly"], t.yoy_params),
@@ -255,7 +255,7 @@ def incremental_refresh(
     for name in ("stage_orders", "stage_order_items", "stage_customers", "stage_products", "stage_sellers", "orders_enriched", "items_enriched"):
         models[name] = m[name](models)
     orders = _null_safe_filter(models["orders_enriched"], dates, "order_date", keep=True)
-    recomputed = daily_sales(sale_rows(orders, models["items_enriched"]))
+    recomputed = daily_sales_from(orders, models["items_enriched"])
     old_daily = store.read("sales_daily")
     daily = conform(
         _null_safe_filter(old_daily, dates, "order_date", keep=False).unionByName(recomputed),

@@ -10,7 +10,7 @@ from tillroll.functions.numeric import count_dec, rounded_ratio
 from tillroll.operators.checks import Check, check_report, contract_violations, in_range, not_null, reconcile, satisfies, unique, unique_together
 from tillroll.plans.enrich import enrich_items, enrich_orders
 from tillroll.plans.marts import monthly_growth, monthly_kpis, yoy_anomalies
-from tillroll.plans.sales import daily_sales, monthly_sales, sale_rows_from
+from tillroll.plans.sales import daily_sales_from, monthly_sales, sale_rows_from
 from tillroll.plans.staging import (
     stage_customers,
     stage_order_items,
@@ -98,9 +98,8 @@ def build_models(t: Tables) -> dict[str, DataFrame]:
     }
     m["orders_enriched"] = enrich_orders(m["stage_orders"], m["stage_customers"])
     m["items_enriched"] = enrich_items(m["stage_order_items"], m["stage_products"], m["stage_sellers"])
-    from tillroll.plans.sales import sale_rows
 
-    m["sales_daily"] = daily_sales(sale_rows(m["orders_enriched"], m["items_enriched"]))
+    m["sales_daily"] = daily_sales_from(m["orders_enriched"], m["items_enriched"])
     m["sales_monthly"] = monthly_sales(m["sales_daily"])
     m["monthly_kpis"] = monthly_kpis(m["sales_monthly"])
     m["monthly_growth"] = monthly_growth(m["sales_monthly"], t.yoy_params)

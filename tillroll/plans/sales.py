@@ -45,10 +45,13 @@ def sale_rows_from(t: Tables, buyer_columns: Sequence[str] = ("customer_unique_i
 
     Column pruning drops whatever a caller does not select.
     """
+    return sale_rows(*_enriched(t, buyer_columns))
+
+
+def _enriched(t: Tables, buyer_columns: Sequence[str] = ("customer_unique_id",)) -> tuple[DataFrame, DataFrame]:
     customers = stage_customers(t.customers).select("customer_id", *buyer_columns)
     orders = orders_with_buyer(stage_orders(t.order_headers), customers)
-    items = enrich_items(stage_order_items(t.order_items), stage_products(t.products), stage_sellers(t.sellers))
-    return sale_rows(orders, items)
+    return orders, enrich_items(stage_order_items(t.order_items), stage_products(t.products), stage_sellers(t.sellers))
 
 
 def daily_sales(rows: DataFrame, date_col: str = "order_date") -> DataFrame:
@@ -69,6 +72,36 @@ def daily_sales(rows: DataFrame, date_col: str = "order_date") -> DataFrame:
         F.sum("price").alias("_revenue"),
         F.sum("freight_value").alias("_freight"),
     )
+    return _per_day(per_order)
+
+
+def daily_sales_from(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """``daily_sales`` of enriched orders and lines, with each order's lines summed before the join.
+
+    The sums are formed map-side, so an order with a huge number of lines
+    costs one row per task.  The join then meets one row per order, both fact
+    tables are read once, and repeated order rows still count their lines each.
+    """
+    totals = items.groupBy("order_id").agg(
+        F.count("order_item_id").alias("_items"),
+        F.sum("price").alias("_revenue"),
+        F.sum("freight_value").alias("_freight"),
+    )
+    per_order = (
+        exclude_statuses(orders, statuses)
+        .join(totals, "order_id", "left")
+        .groupBy("order_date", "order_id")
+        .agg(
+            F.sum(F.coalesce("_items", F.lit(0))).alias("_items"),
+            F.sum("_revenue").alias("_revenue"),
+            F.sum("_freight").alias("_freight"),
+        )
+    )
+    return _per_day(per_order)
+
+
+def _per_day(per_order: DataFrame) -> DataFrame:
+    """Daily sales from one row per purchase date and order."""
     agg = per_order.groupBy("order_date").agg(
         F.count("order_id").alias("orders"),
         F.sum("_items").alias("items"),
@@ -110,7 +143,7 @@ def monthly_sales(daily: DataFrame) -> DataFrame:
 # Jobs.
 
 def sales_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_sales(sale_rows_from(Tables(spark, base_dir)))
+    return daily_sales_from(*_enriched(Tables(spark, base_dir)))
 
 
 def sales_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ def save_by_key(df: DataFrame, table: str, path: str, keys: Sequence[str], bucke
     moving rows between workers.  Returns the stored table.
     """
     (
-        df.write.mode("overwrite")
+        df.repartition(buckets, *keys)  # each bucket is one sorted file
+        .write.mode("overwrite")
         .format("parquet")
         .option("path", path)
         .bucketBy(buckets, *keys)

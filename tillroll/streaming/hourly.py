@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import hours_after
 from tillroll.schemas import ddl
+from tillroll.streaming.daily_sales import arrival_micros
 from tillroll.streaming.io import DRAIN, BatchLog, read_landing_stream, run_to_end
 
 LATENESS_HOURS = 48
@@ -36,14 +37,14 @@ def hourly_order_counts(orders: DataFrame, hours: int = LATENESS_HOURS) -> DataF
     """Rows per (purchase hour, order id) among on-time rows, with state released by a watermark.
 
     ``window_start`` is the zoneless purchase hour; ``event_window`` is the
-    zoned hour the watermark tracks (the two differ only in zones whose
-    offset is not whole hours, where one purchase hour spans two of them).
+    same hour read as UTC, which the watermark tracks, so that no change of
+    the clocks in the session's zone moves it.
 
     Rows arrive in arrival order, so an on-time row's purchase time is never
     older than the newest purchase time seen minus ``hours``: the watermark
     never drops an on-time row.
     """
-    kept = on_time(orders, hours).withColumn("_event", F.col("order_purchase_timestamp").cast("timestamp"))
+    kept = on_time(orders, hours).withColumn("_event", F.timestamp_micros(arrival_micros(F.col("order_purchase_timestamp"))))
     return (
         kept.withWatermark("_event", f"{hours} hours")
         .groupBy(
