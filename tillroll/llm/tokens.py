@@ -47,7 +47,7 @@ class WordCoder:
     Special tokens in a text count as ordinary text.
     """
 
-    def __init__(self, path: str, spaces: str, remember: int = 160_000_000):
+    def __init__(self, path: str, spaces: str, remember: int = 110_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
