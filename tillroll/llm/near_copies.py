@@ -3,8 +3,10 @@
 A document's fingerprint has a bit set where over half of its shingles'
 hashes have it.  Fingerprints that differ in at most ``distance`` bits agree
 on at least one of ``distance + 1`` blocks of bits, so Spark brings together
-the distinct fingerprints that share a block.  There they are sorted by Gray
-rank, which puts similar ones side by side, and indexed as a tree: a node
+the distinct fingerprints that share a block.  By the same rule, these part
+into those that also agree on every fifth bit, for each of the five ways to
+count.  Each such group is sorted by Gray rank, which puts similar
+fingerprints side by side, and indexed as a tree: a node
 holds the bits that all fingerprints below it share and that its parent does
 not hold yet.  A search adds up the differences on its way down and leaves a
 whole group as soon as they exceed the distance, or once the group is known to
@@ -37,6 +39,9 @@ AT_ONCE = 3_000_000
 #: Fingerprints that share a block are compared in parts of this size if there are more.
 TOGETHER = 200_000
 
+#: Odd factors that spread a group's number and a fingerprint's bits over a 64-bit key.
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype="u8")
+
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -82,6 +87,17 @@ def gray_rank(prints: np.ndarray) -> np.ndarray:
     return rank
 
 
+def unite(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give the components of each ``a`` and ``b`` the smaller of their labels; a label is the place of its first member."""
+    while len(a):
+        a, b = labels[a], labels[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(shorter := labels[labels], labels):
+            labels[:] = shorter
+
+
 class GrayIndex:
     """Tree over fingerprints sorted by group and Gray rank; every group has a root of its own."""
 
@@ -141,34 +157,36 @@ class GrayIndex:
             child = np.repeat(starts[node] - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())
             asked, node, differ = np.repeat(asked, count), child, np.repeat(differ, count)
 
-    def _join(self, a: np.ndarray, b: np.ndarray) -> None:
-        labels = self.labels
-        while len(a):
-            a, b = labels[a], labels[b]
-            apart = a != b
-            a, b = a[apart], b[apart]
-            np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(shorter := labels[labels], labels):
-                labels[:] = shorter
-        self._spread()
-
     def components(self, distance: int) -> np.ndarray:
         """For every fingerprint, the first one that it is linked to, directly or through others."""
         part = np.cumsum(self.sizes) // AT_ONCE
         for asked in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
             a, b = self.near(asked, distance)
             if len(a):
-                self._join(a, b)
+                unite(self.labels, a, b)
+                self._spread()
         return self.labels
 
 
+def every_nth_bit(n: int) -> list[np.uint64]:
+    """``n`` masks that deal out the 64 bits in turn; prints with under ``n`` differing bits agree under one of them."""
+    return [np.uint64(sum(1 << k for k in range(first, 64, n))) for first in range(n)]
+
+
 def _links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     """Links within each group of fingerprints; rows arrive sorted by group and whole groups are searched together."""
 
     def found(group: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort((gray_rank(prints), group))
-        group, prints = group[order], prints[order]
-        first = GrayIndex(group, prints).components(distance)
+        first = np.arange(len(prints))
+        for bits in every_nth_bit(distance + 1):
+            # Large groups fall into many small ones; a chance meeting of two keys only adds comparisons.
+            key = (group.view("u8") * MIX[0]) ^ ((prints & bits) * MIX[1])
+            order = np.argsort(key)
+            same = key[order[1:]] == key[order[:-1]]
+            order = order[np.append(same, False) | np.append(False, same)]
+            if len(order):
+                order = order[np.lexsort((gray_rank(prints[order]), key[order]))]
+                unite(first, order, order[GrayIndex(key[order], prints[order]).components(distance)])
         linked = np.flatnonzero(first != np.arange(len(first)))
         ends = [prints[first[linked]].view("i8"), prints[linked].view("i8")]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in ends], ["first", "print"])
