@@ -5,12 +5,15 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tillroll.plans.build import LINEAGE, Build, build_and_test, full_build, incremental_refresh, initial_marts
 from tillroll.plans.current import current_orders, merge_latest, order_versions, upsert_in_batches
 from tillroll.plans.sales import sales_daily_job
+from tillroll.schemas import ddl
+from tillroll.sources.files import load_csv
 from tillroll.sources.jdbc import hex_key_ranges, read_jdbc, write_jdbc
 from tillroll.sources.storage import TableStore
 from tillroll.sources.tables import Tables
@@ -43,6 +46,27 @@ def test_build_counts_and_resume(spark, sf0001, tmp_path):
     assert_same_rows(TableStore(spark, folder).read("sales_daily"), TableStore(spark, str(tmp_path / "a")).read("sales_daily"))
 
 
+def test_next_build_in_a_folder_replaces_the_marts(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    some = tables.replace(order_headers=tables.order_headers.where("order_purchase_timestamp < '2017-09-01'"))
+    full_build(spark, some, str(tmp_path))
+    assert TableStore(spark, str(tmp_path)).read("sales_daily").where("order_date >= '2017-09-01'").count() == 0
+    full_build(spark, tables, str(tmp_path))
+    assert_same_rows(TableStore(spark, str(tmp_path)).read("sales_daily"), sales_daily_job(spark, sf0001))
+
+
+def test_missing_and_reordered_columns_are_errors(spark, tmp_path):
+    spark.range(3).selectExpr("cast(id as string) as seller").write.parquet(str(tmp_path / "sellers.parquet"))
+    with pytest.raises(ValueError, match="seller_id"):
+        Tables(spark, str(tmp_path)).sellers
+    schema = "review_id string, order_id string"
+    (tmp_path / "right.csv").write_text("\ufeffreview_id,order_id\na,b\n", encoding="utf-8")
+    assert [tuple(r) for r in load_csv(spark, str(tmp_path / "right.csv"), ddl(schema)).collect()] == [("a", "b")]
+    (tmp_path / "wrong.csv").write_text("order_id,review_id\nb,a\n", encoding="utf-8")
+    with pytest.raises(Exception, match="(?i)header"):
+        load_csv(spark, str(tmp_path / "wrong.csv"), ddl(schema)).collect()
+
+
 def test_build_and_test_skips_dependants_of_failures(spark, sf0001, tmp_path):
     out = {r.model: (r.status, r.failed_checks) for r in build_and_test(spark, Tables(spark, sf0001), str(tmp_path)).collect()}
     assert set(out) == set(LINEAGE)

@@ -92,23 +92,26 @@ def model_checks(yoy_floor=None, yoy_cap=None) -> dict[str, list[Check]]:
 class Build:
     """One build of the models into ``folder``.
 
-    Stored marts are written through a ``TableStore``; a model whose stored
-    copy (or completion mark) exists is not rebuilt, which is what lets an
-    interrupted build resume where it stopped.
+    Stored marts are written through a ``TableStore``.  If the last build there
+    was interrupted, this one goes on where it stopped; after a finished one,
+    everything is built anew and the new copies replace the old.
     """
 
     def __init__(self, spark: SparkSession, tables: Tables, folder: str, view_prefix: str = ""):
         self.spark = spark
         self.tables = tables
         self.store = TableStore(spark, folder)
+        self.id = self.store.open_build()
         self.view_prefix = view_prefix
         self.models: dict[str, DataFrame] = {}
         self._defs = _definitions(tables)
 
     def finished(self, name: str) -> bool:
-        if name in STORED:
-            return self.store.current(name) is not None
-        return self.store.marked(name)
+        return self.store.marked(f"{self.id}/{name}")
+
+    def finish(self) -> None:
+        """Close this build, so that the next one in the folder starts anew."""
+        self.store.mark(f"{self.id}/whole")
 
     def define(self, name: str) -> DataFrame:
         """The lazy definition of one model over the models built so far (nothing is stored)."""
@@ -125,8 +128,7 @@ class Build:
             if name in STORED:
                 df = self.store.write(name, df)
         publish_view(df, self.view_prefix + name)
-        if name not in STORED and not self.store.marked(name):
-            self.store.mark(name)
+        self.store.mark(f"{self.id}/{name}")
         self.models[name] = df
         return df
 
@@ -154,6 +156,7 @@ def full_build(spark: SparkSession, tables: Tables, folder: str) -> DataFrame:
     """Build all models into ``folder`` (resuming any earlier interrupted build there)."""
     b = Build(spark, tables, folder)
     b.run()
+    b.finish()
     return b.row_counts()
 
 
@@ -179,17 +182,15 @@ def build_and_test(spark: SparkSession, tables: Tables, folder: str) -> DataFram
         model_checks_ = checks[name]
         if model_checks_:
             report = check_report({name: df}, model_checks_)
-            rows = report.collect()
-            reports.append(report)
+            rows = report.collect()  # one row per check
+            reports.extend(rows)
             n_failed = sum(1 for r in rows if not r["passed"])
         else:
             n_failed = 0
         status[name], failed[name] = ("pass" if n_failed == 0 else "fail"), n_failed
     if reports:
-        combined = reports[0]
-        for r in reports[1:]:
-            combined = combined.unionByName(r)
-        b.store.write("check_report", combined)
+        b.store.write("check_report", spark.createDataFrame(reports, report.schema))
+    b.finish()
     rows = [(n, status[n], int(failed[n])) for n in LINEAGE]
     return spark.createDataFrame(rows, "model string, status string, failed_checks int")
 

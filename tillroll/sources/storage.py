@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 from datetime import date
@@ -10,28 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def save_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as Parquet at ``path``, replacing any earlier copy whole, and read it back.
-
-    Never call this with a ``path`` that ``df`` itself reads: the overwrite
-    would delete its own input.  ``replace_table`` handles that case.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def replace_table(df: DataFrame, folder: str) -> str:
-    """Store ``df`` as a new copy under ``folder`` and return its path.
-
-    Each call writes ``folder/copy-<id>`` beside earlier copies, so a job may
-    read the current copy while writing the next; readers switch to the new
-    path only once the write has completed.
-    """
-    path = f"{folder.rstrip('/')}/copy-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
 def save_by_date(df: DataFrame, path: str, date_col: str, files: int = 8, partition_by_year: bool = True) -> None:
     """Store ``df`` clustered by ``date_col``: files hold disjoint date ranges, sorted inside.
 
@@ -81,6 +60,11 @@ def publish_view(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
+def _new_id() -> str:
+    """An id that sorts after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 class TableStore:
     """Named tables kept as immutable copies under one folder.
 
@@ -104,18 +88,15 @@ class TableStore:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def copies(self, name: str) -> list[str]:
-        """Finished copies of ``name``, oldest first."""
-        base = f"{self.folder}/{name}"
-        fs, p = self._fs(base)
-        if not fs.exists(p):
-            return []
-        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-        return [f"{base}/{n}" for n in names if n.startswith("copy-") and self.exists(f"{base}/{n}/_SUCCESS")]
+    def _names(self, name: str) -> list[str]:
+        """Folders under ``name``, oldest first."""
+        fs, p = self._fs(f"{self.folder}/{name}")
+        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
 
     def current(self, name: str) -> str | None:
-        found = self.copies(name)
-        return found[-1] if found else None
+        """The newest finished copy of ``name``."""
+        copies = (f"{self.folder}/{name}/{n}" for n in reversed(self._names(name)) if n.startswith("copy-"))
+        return next((c for c in copies if self.exists(f"{c}/_SUCCESS")), None)
 
     def read(self, name: str) -> DataFrame:
         path = self.current(name)
@@ -125,14 +106,19 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store a new copy of ``name`` and return it, read back."""
-        import time
-
-        path = f"{self.folder}/{name}/copy-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.folder}/{name}/copy-{_new_id()}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def open_build(self) -> str:
+        """Id of the newest build if it was interrupted, else of a new one."""
+        started = self._names("_done")
+        if started and not self.marked(f"{started[-1]}/whole"):
+            return started[-1]
+        return _new_id()
+
     def mark(self, name: str) -> None:
-        """Record that ``name`` finished (for models that are not stored as tables): an empty marker file."""
+        """Record that ``name`` (a build's id and one of its steps) finished: an empty marker file."""
         fs, p = self._fs(f"{self.folder}/_done/{name}")
         fs.create(p, True).close()
 

@@ -14,14 +14,17 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one table; Catalyst prunes columns and pushes filters into the scan.
 
-    Landing tables are read with their declared schema, so no file footer is
-    opened on the driver to infer it (a fifth of the cost of a small job's
-    planning).  A stored column of another type fails the read; a declared
-    column missing from the files reads as NULL.  Other tables infer their
-    schema.
+    Landing tables are read with their declared schema: a column that is
+    missing or stored under another name is an error, and a stored column of
+    another type fails the read.  Other tables infer their schema.
     """
-    reader = spark.read.schema(RAW[name]) if name in RAW else spark.read
-    return reader.parquet(table_path(base_dir, name))
+    stored = spark.read.parquet(table_path(base_dir, name))
+    if name not in RAW:
+        return stored
+    missing = [c for c in RAW[name].names if c not in stored.columns]
+    if missing:
+        raise ValueError(f"table {name!r} lacks the columns {missing}; it has {stored.columns}")
+    return spark.read.schema(RAW[name]).parquet(table_path(base_dir, name))
 
 
 class Tables:
@@ -51,7 +54,3 @@ class Tables:
         merged = dict(self._frames)
         merged.update(frames)
         return Tables(self.spark, self.base_dir, merged)
-
-
-def read_sources(spark: SparkSession, base_dir: str) -> Tables:
-    return Tables(spark, base_dir)
