@@ -107,7 +107,7 @@ def worker_coder(path: str, spaces: str) -> WordCoder:
 
 
 def text_batches(
-    batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 8_000_000
+    batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 1_000_000
 ) -> Iterator[pa.RecordBatch]:
     """``batches`` cut into row ranges of about ``size`` bytes of text, so that many long texts never pile up."""
     for batch in batches:
