@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from tillroll.plans.forecast import trend_forecast
+from tillroll.plans.forecast import trend_forecast, with_passed_share
 from tillroll.plans.models import (
     auc,
     buyer_rfm,
@@ -53,6 +53,27 @@ def test_delivery_model_predicts_every_order(spark, sf001):
     assert errors["model"] <= errors["baseline"] * 1.02
 
 
+def test_delivery_model_learns_routes_and_sizes(spark):
+    # made-up orders: far routes take ten days longer, heavy parcels up to four
+    far, weight = F.col("id") % 2, (F.col("id") % 5).cast("double")
+    one = F.lit(1.0)
+    routes = spark.range(3000).select(
+        F.format_string("order-%d", "id").alias("order_id"),
+        F.lit("SP").alias("customer_state"),
+        F.when(far == 1, "AM").otherwise("SP").alias("seller_state"),
+        F.concat(F.lit("seller-"), (F.col("id") % 20).cast("string")).alias("seller_id"),
+        (5 + 10 * far + weight + F.pmod(F.hash("id"), F.lit(3))).cast("double").alias("actual_days"),
+        F.lit(20.0).alias("promised_days"),
+        *[one.alias(c) for c in ("n_lines", "n_sellers", "price_total", "freight_total", "volume_total")],
+        weight.alias("weight_total"),
+    )
+    held = delivery_days_model(routes).where(~F.col("in_training"))
+    error, spread = held.agg(
+        F.avg(F.abs(F.col("predicted_days") - F.col("actual_days"))), F.mean(F.abs(F.col("actual_days") - 13))
+    ).first()
+    assert error < 0.4 * spread
+
+
 def test_buyer_segments_cover_each_person_once(spark, sf001):
     t = Tables(spark, sf001)
     rfm = buyer_rfm(t)
@@ -75,24 +96,38 @@ def test_trend_forecast_on_a_straight_line(spark):
     assert [r.forecast_revenue for r in damped] == [D("2250.00"), D("2275.00"), D("2287.50")]
 
 
-def test_trend_forecast_skips_months_still_landing(spark):
-    rows = [(date(2017, m, 1), D(1000 + 100 * m)) for m in range(1, 11)] + [(date(2017, 11, 1), D(50)), (date(2017, 12, 1), D(5))]
+def test_open_month_counts_by_the_days_passed(spark):
+    rows = [(date(2017, m, 1), D(1000 + 100 * m)) for m in range(1, 12)] + [(date(2017, 12, 1), D(1100))]
     monthly = spark.createDataFrame(rows, "month date, revenue decimal(18,2)")
-    out = trend_forecast(monthly, damping=1.0).orderBy("month").collect()
-    assert [r.month for r in out] == [date(2018, 1, 1), date(2018, 2, 1), date(2018, 3, 1)]
-    assert out[0].forecast_revenue == D("2300.00") and out[0].fitted_months == 6
+    half = monthly.withColumn("passed", F.when(F.col("month") == "2017-12-01", 0.5).otherwise(1.0))
+    assert trend_forecast(half, damping=1.0).orderBy("month").first().forecast_revenue == D("2300.00")
+    daily = spark.createDataFrame([(date(2017, 11, 30),), (date(2017, 12, 10),)], "order_date date")
+    passed = {r.month: r.passed for r in with_passed_share(monthly, daily).collect()}
+    assert abs(passed.pop(date(2017, 12, 1)) - 10 / 31) < 1e-9 and set(passed.values()) == {1.0}
+
+
+def test_forecast_follows_a_lasting_fall(spark):
+    rows = [(date(2017, m, 1), D(1000)) for m in range(1, 13)] + [(date(2018, m, 1), D(400)) for m in range(1, 7)]
+    out = trend_forecast(spark.createDataFrame(rows, "month date, revenue decimal(18,2)")).collect()
+    assert len(out) == 3 and all(250 < r.forecast_revenue < 450 and r.fitted_months == 18 for r in out)
+
+
+def test_forecast_of_short_series(spark):
+    schema = "month date, revenue decimal(18,2)"
+    assert trend_forecast(spark.createDataFrame([(None, D(5)), (date(2018, 1, 1), None)], schema)).count() == 0
+    one = trend_forecast(spark.createDataFrame([(date(2018, 1, 1), D(70))], schema)).collect()
+    assert [(r.forecast_revenue, r.lower) for r in one] == [(D("70.00"), None)] * 3
 
 
-def test_forecast_beats_last_value_on_held_out_months(spark, sf001):
+def test_forecast_beats_last_value_over_all_starting_months(spark, sf001):
     from tillroll.plans.sales import sales_monthly_job
 
-    monthly = sales_monthly_job(spark, sf001).where(F.col("month").isNotNull())
-    months = sorted(r.month for r in monthly.select("month").collect())
-    cut = months[-6]
-    train = monthly.where(F.col("month") < F.lit(cut))
-    actual = {r.month: float(r.revenue) for r in monthly.collect()}
-    fc = {r.month: float(r.forecast_revenue) for r in trend_forecast(train).collect()}
-    last = float(train.orderBy(F.col("month").desc()).first().revenue)
-    model_err = sum(abs(fc[m] - actual[m]) for m in fc if m in actual)
-    naive_err = sum(abs(last - actual[m]) for m in fc if m in actual)
-    assert model_err <= naive_err * 1.1
+    rows = sales_monthly_job(spark, sf001).where(F.col("month").isNotNull()).select("month", "revenue").orderBy("month").collect()
+    model_err = naive_err = 0.0
+    for cut in range(6, len(rows) - 2):
+        known = spark.createDataFrame(rows[:cut], "month date, revenue decimal(18,2)").coalesce(1)
+        forecast = {r.month: r.forecast_revenue for r in trend_forecast(known).collect()}
+        for actual in rows[cut : cut + 3]:
+            model_err += abs(float(forecast[actual.month] - actual.revenue))
+            naive_err += abs(float(rows[cut - 1].revenue - actual.revenue))
+    assert model_err < naive_err

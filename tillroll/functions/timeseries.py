@@ -62,12 +62,6 @@ def growth(current: Column | str, previous: Column | str) -> Column:
     return ratio(cur - prev, prev)
 
 
-def with_period_growth(df: DataFrame, value: str, order: str, out: str, lag: int = 1, by: Sequence[str] = (), scale: int = 4) -> DataFrame:
-    """Growth of ``value`` over the value ``lag`` rows earlier in the same series, rounded to ``scale``."""
-    prev = F.lag(value, lag).over(series_window(order, by))
-    return df.withColumn(out, rounded(growth(F.col(value), prev), scale))
-
-
 def mean_growth(cur_sum: Column, cur_n: Column, base_sum: Column, base_n: Column) -> Column:
     """Relative change between two means given as (sum, count) pairs, divided once.
 

@@ -45,11 +45,6 @@ def current_items(raw_items: DataFrame) -> DataFrame:
     return newest_version(item_versions(raw_items), ["order_id", "order_item_id"])
 
 
-def current_reviews(raw_reviews: DataFrame) -> DataFrame:
-    """One row per (review id, order id): its latest landed version."""
-    return newest_version(review_versions(raw_reviews), ["review_id", "order_id"])
-
-
 def merge_latest(state: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge a landed batch into a current-state table by ``keys``.
 

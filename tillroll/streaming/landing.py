@@ -13,26 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.schemas import RAW, ddl
 from tillroll.streaming.io import DRAIN, BatchLog, read_landing_stream, run_to_end
 
-#: How far behind the newest arrival time a repeat may still come.  Copies of
-#: a line carry the same arrival time and streams arrive in arrival order, so
-#: one day leaves ample room; older de-duplication state is released.
-REPEAT_HORIZON = "1 day"
 
-
-def dedup_lines(lines: DataFrame, horizon: str = REPEAT_HORIZON) -> DataFrame:
+def dedup_lines(lines: DataFrame) -> DataFrame:
     """Drop rows equal in all columns to a row already seen; corrected re-sends differ and stay.
 
-    The watermark on arrival time releases de-duplication state older than
-    ``horizon``.  Watermarks need a zoned timestamp, so a zoned copy of the
-    arrival time is carried along and dropped again.
+    However late a line or a repeat comes, it is treated alike.  The state
+    therefore holds every distinct line; keep it on disk with the RocksDB
+    state store (``spark.sql.streaming.stateStore.providerClass``).
     """
-    cols = lines.columns
-    return (
-        lines.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("_arrival", horizon)
-        .dropDuplicates(cols + ["_arrival"])
-        .drop("_arrival")
-    )
+    return lines.dropDuplicates()
 
 
 def start_items_dedup(
