@@ -88,3 +88,20 @@ def test_linked_lines_that_differ_are_settled_apart(spark):
     distinct = lines.selectExpr("hash", "print", "struct(doc_id, line) as first")
     found = repeated_lines._fuzzy_groups(lines, distinct, 4, 0.8).collect()
     assert {r.hash: r.keep.doc_id for r in found} == {0: 0, 1: 0, 2: 0, 3: 3}
+
+
+def test_lines_with_a_fifth_of_other_words_are_found(spark):
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("abcdefghijkl", k=rng.randint(2, 9))) for _ in range(5000)]
+    rows, lengths = [], [5, 7, 9, 10, 14, 20, 35, 60, 120]
+    for i in range(900):
+        words = rng.choices(vocabulary, k=lengths[i % len(lengths)])
+        rows.append((i, " ".join(words)))
+        for place in rng.sample(range(len(words)), len(words) // 5):
+            words[place] = rng.choice(vocabulary)
+        rows.append((1000 + i, " ".join(words)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = repeated_lines.without_repeated_lines(documents).where("removed_lines = 1").collect()
+    assert all(r.doc_id >= 1000 for r in got)
+    found = [sum((r.doc_id - 1000) % len(lengths) == k for r in got) for k in range(len(lengths))]
+    assert min(found) >= 95 and sum(found) >= 0.98 * 900, found
