@@ -74,7 +74,7 @@ def test_repeated_lines(spark):
     got = {r.doc_id: r for r in repeated_lines.without_repeated_lines(frame.repartition(4)).collect()}
     assert len(got) == len(rows)
     assert got[2].text == rows[1][1] and got[2].removed_lines == 0
-    assert got[5].text == f"{mine[0]}\nshort one" and got[5].removed_lines == 2
+    assert got[5].text == mine[0] and got[5].removed_lines == 3
     assert got[7].text == rows[3][1] and got[9].text == f"\n{mine[2]}"
     assert got[1].text is None and got[3].text == "" and got[None].text == common
     assert all(got[100 + i].text == m for i, m in enumerate(mine[3:]))
