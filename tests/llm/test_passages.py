@@ -26,13 +26,19 @@ def test_leaks(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, item_id string").repartition(3)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.same_values for r in decontamination.leaks(documents, benchmark).collect()}
-    assert got == {(3, 1): True, (4, 1): False, (8, 2): True, (10, 2): True, (11, 1): True} | (
-        {(7, 1): got[7, 1]} if (7, 1) in got else {}
-    )
+    assert got == {(3, 1): True, (4, 1): False, (8, 2): True, (10, 2): True, (11, 1): True, (7, 1): True}
     assert decontamination.leaks(documents.limit(0), benchmark).count() == 0
     assert decontamination.leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_copies_in_other_case_are_leaks(spark):
+    question = "On Monday, Mary, Tom and Ann walk to the market, buy 12 apples, and give Bob half of them. How many are left?"
+    documents = spark.createDataFrame([(1, question.upper()), (2, question.lower())], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    got = decontamination.leaks(documents, benchmark).collect()
+    assert {(r.doc_id, r.same_values) for r in got} == {(1, True), (2, True)}
+
+
 def slow_distance(x, y):
     row = list(range(len(y) + 1))
     for i, a in enumerate(x):

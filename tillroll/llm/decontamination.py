@@ -2,7 +2,8 @@
 
 Both sides are reduced to templates: numbers, capitalised words within a
 sentence, and units of measure become placeholders.  Windows of template
-words are hashed and joined.  Where a document and a question share a passage,
+words are hashed and joined, and so are windows of the plain lower-case words,
+as a copy in other case has other names.  Where a document and a question share a passage,
 their placeholders must agree: each value of the question stands for one
 value of the document and the other way round.  A re-parameterised question
 passes, a text of the same shape about several other things does not.
@@ -52,16 +53,24 @@ def _kind(word: Column) -> Column:
 
 
 def _windows(table: DataFrame, key: str) -> DataFrame:
-    """``key, place, window``: the hash of every window of template words, by the place of its first word."""
-    hashes = F.transform(_words("text"), lambda w: F.xxhash64(F.coalesce(_kind(w), w), _kind(w).isNull()))
-    # both uses of the array keep Spark from computing it anew for every window
-    several = F.transform(
-        F.sequence(F.lit(1), F.size("hashes") - WINDOW + 1), lambda i: F.xxhash64(F.slice("hashes", i, WINDOW))
-    )
+    """``key, place, window, plain``: the hash of every window, by the place of its first word.
+
+    Each place has one window of template words and one of ``plain`` words.
+    """
+    template = F.transform("words", lambda w: F.xxhash64(F.coalesce(_kind(w), w), _kind(w).isNull()))
+    plain = F.transform("words", lambda w: F.xxhash64(F.translate(w, NAME, "")))
+    count = F.size("hashes") - WINDOW + 1
+
+    def several(hashes: str) -> Column:
+        return F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice(hashes, i, WINDOW)))
+
+    # several uses of each array keep Spark from computing it anew for every window
     return (
-        table.select(key, hashes.alias("hashes"))
+        table.select(key, _words("text").alias("words"))
+        .select(key, template.alias("hashes"), plain.alias("plain"))
         .where(F.size("hashes") >= WINDOW)
-        .select(key, F.posexplode(several).alias("place", "window"))
+        .select(key, count.alias("count"), F.posexplode(F.concat(several("hashes"), several("plain"))).alias("at", "window"))
+        .select(key, (F.col("at") % F.col("count")).alias("place"), "window", (F.col("at") >= F.col("count")).alias("plain"))
     )
 
 
