@@ -39,6 +39,14 @@ def test_copies_in_other_case_are_leaks(spark):
     assert {(r.doc_id, r.same_values) for r in got} == {(1, True), (2, True)}
 
 
+def test_copies_of_questions_full_of_numbers_are_leaks(spark):
+    question = "What is the mean of 12, 15, 18, 21, 24, 27 and 30?"
+    documents = spark.createDataFrame([(1, f"Solve this. {question} Then rest.")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    got = decontamination.leaks(documents, benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.same_values) for r in got] == [(1, 1, True)]
+
+
 def slow_distance(x, y):
     row = list(range(len(y) + 1))
     for i, a in enumerate(x):

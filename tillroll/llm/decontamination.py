@@ -22,7 +22,7 @@ from tillroll.sources.tables import table_path
 WINDOW = 8
 #: Words of a passage that a document shares with a question, all of it if it is shorter.
 SHARED = 13
-#: Words of a window that are no placeholders.
+#: Words of a window of template words that are no placeholders.
 LITERAL = 4
 
 #: Units of measure and money, lower case.
@@ -81,8 +81,9 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     words, or the whole question if that is shorter, with consistent
     placeholders.  ``same_values`` tells a literal copy from a
     re-parameterised one.  Missing texts are empty; questions of under
-    ``WINDOW`` words cannot be told from chance and match nothing; rows that
-    repeat count once; rows without an id are left out.
+    ``WINDOW`` words and passages of placeholders alone, such as counting to
+    twenty, cannot be told from chance and match nothing; rows that repeat
+    count once; rows without an id are left out.
     """
     documents = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     items = materialised(
@@ -92,7 +93,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         "item_id", F.size("words").alias("length"), "words"
     )
     asked = _windows(items, "item_id").join(literal, "item_id").where(
-        F.size(F.filter(F.slice("words", F.col("place") + 1, WINDOW), lambda w: _kind(w).isNull())) >= LITERAL
+        F.col("plain") | (F.size(F.filter(F.slice("words", F.col("place") + 1, WINDOW), lambda w: _kind(w).isNull())) >= LITERAL)
     )
     asked = materialised(asked.select("window", "item_id", "length", F.col("place").alias("item_place")), "windows")
     passages = (
@@ -114,7 +115,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (
         passages.join(texts, "doc_id")
         .join(literal.select("item_id", "words"), "item_id")
-        .select("doc_id", "item_id", (F.col("n") + WINDOW - 1).alias("shared"), values.alias("values"))
+        .select("doc_id", "item_id", (F.col("n") + WINDOW - 1).alias("shared"), values.alias("values"), both.alias("both"))
+        .where(F.exists("both", lambda p: _kind(p["asked"]).isNull()))
         .where((pairs == F.size(F.array_distinct("values.asked"))) & (pairs == F.size(F.array_distinct("values.said"))))
         .groupBy("doc_id", "item_id")
         .agg(
