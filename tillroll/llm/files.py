@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import NativeFile, fs
+from pyspark.sql import SparkSession
 
 
 def open_output(path: str) -> NativeFile:
@@ -27,3 +28,9 @@ def attempt_path(folder: str, suffix: str) -> str:
     returned row names is ever read.
     """
     return f"{folder}/{uuid.uuid4().hex}{suffix}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written and no longer reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
