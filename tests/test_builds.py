@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tillroll.plans.build import LINEAGE, Build, build_and_test, full_build, incremental_refresh, initial_marts
-from tillroll.plans.current import current_orders, merge_latest, order_versions, upsert_in_batches
+from tillroll.plans.current import apply_order_batch, current_orders, order_table, order_versions, upsert_in_batches
 from tillroll.plans.sales import sales_daily_job
 from tillroll.schemas import ddl
 from tillroll.sources.files import load_csv
 from tillroll.sources.jdbc import hex_key_ranges, read_jdbc, write_jdbc
+from tillroll.sources.merged import MergedTable
 from tillroll.sources.storage import TableStore
 from tillroll.sources.tables import Tables
 
@@ -95,13 +96,38 @@ def test_incremental_refresh_equals_full_build(spark, sf001, tmp_path):
 
 
 def test_upsert_does_not_depend_on_batches(spark, odd, tmp_path):
-    versions = order_versions(Tables(spark, odd).order_headers)
-    merged = upsert_in_batches(spark, versions, ["order_id"], "orders")
-    assert_same_rows(merged, current_orders(Tables(spark, odd).order_headers))
-    for every in (1, 100):
-        assert_same_rows(upsert_in_batches(spark, versions, ["order_id"], "orders", compact_every=every), merged)
-    once = merge_latest(None, versions, ["order_id"])
-    assert_same_rows(merge_latest(once, versions, ["order_id"]), once)
+    raw = Tables(spark, odd).order_headers
+    versions = order_versions(raw)
+    for every in (1, 6, 100):
+        table = MergedTable(TableStore(spark, str(tmp_path / str(every))), "orders", ["order_id"], compact_every=every)
+        merged = upsert_in_batches(table, versions, "order_status")
+        assert_same_rows(merged, current_orders(raw))
+        changes = table.apply(versions, "order_status")
+        assert {r.change for r in changes.select("change").distinct().collect()} == {"unchanged"}
+        assert_same_rows(table.read(), merged)
+    nothing = MergedTable(TableStore(spark, str(tmp_path / "none")), "orders", ["order_id"])
+    assert upsert_in_batches(nothing, versions.limit(0), "order_status").count() == 0
+
+
+def test_order_batch_reports_its_changes(spark, sf0001, tmp_path):
+    """Stored rows outlive the writer; older versions, repeats and a second run of a batch change nothing."""
+    day = lambda n: datetime(2018, 1, n)
+    row = lambda key, status, landed: (key, None, status, day(1), None, None, None, day(20), landed)
+    raw = lambda *rows: spark.createDataFrame(rows, Tables(spark, sf0001).order_headers.schema)
+    folder = str(tmp_path)
+    apply_order_batch(TableStore(spark, folder), raw(row("a", "shipped", day(3)), row("b", "shipped", day(5)), row("c", None, day(5))))
+    batch = raw(
+        row("a", "shipped", day(3)), row("a", "delivered", day(6)), row("a", "delivered", day(6)),
+        row("b", "created", day(4)), row("c", "created", day(7)), row("d", None, day(7)),
+    )
+    changes = apply_order_batch(TableStore(spark, folder), batch)
+    want = [("a", "updated", "shipped", "delivered"), ("b", "unchanged", "shipped", "shipped"), ("c", "updated", None, "created"), ("d", "inserted", None, None)]
+    assert_same_rows(changes, want)
+    again = apply_order_batch(TableStore(spark, folder), batch)
+    assert_same_rows(again, [(k, "unchanged", after, after) for k, _, _, after in want])
+    assert_same_rows(changes, want)
+    stored = order_table(TableStore(spark, folder)).read()
+    assert_same_rows(stored.select("order_id", "order_status", "ingested_at"), [("a", "delivered", day(6)), ("b", "shipped", day(5)), ("c", "created", day(7)), ("d", None, day(7))])
 
 
 def test_database_round_trip_in_ranges(spark, sf0001):

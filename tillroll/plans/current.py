@@ -7,7 +7,7 @@ exact repeats count once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.dedup import newest_version
 from tillroll.plans.staging import item_columns, order_columns, review_columns
 from tillroll.session import run_dir
+from tillroll.sources.merged import MergedTable
+from tillroll.sources.storage import TableStore
 from tillroll.sources.tables import Tables
 
 ARRIVAL = "ingested_at"
@@ -45,63 +47,42 @@ def current_items(raw_items: DataFrame) -> DataFrame:
     return newest_version(item_versions(raw_items), ["order_id", "order_item_id"])
 
 
-def merge_latest(state: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge a landed batch into a current-state table by ``keys``.
+def landed_months(versions: DataFrame) -> list[date | None]:
+    """First day of each calendar month in which rows landed, oldest first; None for rows without that time.
 
-    The newer ``ingested_at`` wins, so an older version never replaces a
-    newer one, and merging the same batch twice changes nothing.
+    Only the distinct months reach the driver (a few per year of data).
     """
-    combined = batch if state is None else state.unionByName(batch)
-    return newest_version(combined, list(keys))
+    month = F.trunc(F.col(ARRIVAL).cast("date"), "month")
+    return [r.month for r in versions.select(month.alias("month")).distinct().orderBy("month").collect()]
 
 
-def monthly_batches(spark: SparkSession, df: DataFrame) -> list:
-    """The calendar months of ``ingested_at`` present in ``df``, oldest first.
+def landed_in(versions: DataFrame, month: date | None) -> DataFrame:
+    """The rows of one of ``landed_months``, by plain bounds that reach the scan."""
+    if month is None:
+        return versions.where(F.col(ARRIVAL).isNull())
+    start = F.lit(month).cast("timestamp_ntz")
+    return versions.where((F.col(ARRIVAL) >= start) & (F.col(ARRIVAL) < F.add_months(F.lit(month), 1).cast("timestamp_ntz")))
 
-    Only the distinct months reach the driver (a few per year of data).
-    """
-    months = df.select(F.trunc(F.col(ARRIVAL).cast("date"), "month").alias("m")).distinct().orderBy("m")
-    return [r["m"] for r in months.collect()]
+
+def upsert_in_batches(table: MergedTable, versions: DataFrame, watched: str) -> DataFrame:
+    """Merge landed rows into a stored table month by month, as they arrived; returns the table, as one whole copy."""
+    for month in landed_months(versions) or [None]:
+        table.apply(landed_in(versions, month), watched)
+    return table.compact()
 
 
-#: Batches merged on read before the stored table is compacted into a new copy.
-COMPACT_EVERY = 6
+def order_table(store: TableStore) -> MergedTable:
+    """The stored current-order table."""
+    return MergedTable(store, "orders", ["order_id"])
 
 
-def upsert_in_batches(
-    spark: SparkSession, versions: DataFrame, keys: Sequence[str], job: str, compact_every: int = COMPACT_EVERY
-) -> DataFrame:
-    """Apply landed rows month by month (by ``ingested_at``) to a stored current-state table.
+def apply_order_batch(store: TableStore, raw_orders: DataFrame) -> DataFrame:
+    """Merge newly landed order rows into the stored order table.
 
-    The stored table is merged on read: a compacted copy plus the deltas of
-    the batches applied since.  Each batch writes only its own newest row
-    per key, into a folder named after the batch, so a batch costs work in
-    proportion to its own size rather than to the whole table, and a rerun
-    of a batch rewrites the same folder with the same rows.  Every
-    ``compact_every`` batches, and at the end, the copy and its deltas are
-    merged (newest ``ingested_at`` wins, so an older version never replaces
-    a newer one and the order of merging does not matter) into a new copy
-    beside the old one, never over a path it reads.  Returns the final
-    compacted table, read back.
+    Returns ``order_id, change, status_before, status_after`` for every order in the batch.
     """
-    folder = run_dir(spark, job)
-    base: str | None = None
-    deltas: list[str] = []
-    month_col = F.trunc(F.col(ARRIVAL).cast("date"), "month")
-    months = monthly_batches(spark, versions)
-    for i, month in enumerate(months):
-        delta = f"{folder}/delta-{i:05d}"
-        newest_version(versions.where(month_col == F.lit(month)), list(keys)).write.mode("overwrite").parquet(delta)
-        deltas.append(delta)
-        if len(deltas) >= compact_every or i == len(months) - 1:
-            parts = ([base] if base else []) + deltas
-            merged = merge_latest(None, spark.read.parquet(*parts), keys)
-            base = f"{folder}/table-{i:05d}"
-            merged.write.mode("errorifexists").parquet(base)
-            deltas = []
-    if base is None:
-        return versions.limit(0)
-    return spark.read.parquet(base)
+    changes = order_table(store).apply(order_versions(raw_orders), "order_status")
+    return changes.select("order_id", "change", F.col("before").alias("status_before"), F.col("order_status").alias("status_after"))
 
 
 # Jobs.
@@ -112,9 +93,10 @@ def items_current_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orders_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     versions = order_versions(Tables(spark, base_dir).order_headers)
-    return upsert_in_batches(spark, versions, ["order_id"], "orders_upsert")
+    return upsert_in_batches(order_table(TableStore(spark, run_dir(spark, "orders_upsert"))), versions, "order_status")
 
 
 def reviews_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     versions = review_versions(Tables(spark, base_dir).order_reviews)
-    return upsert_in_batches(spark, versions, ["review_id", "order_id"], "reviews_upsert")
+    table = MergedTable(TableStore(spark, run_dir(spark, "reviews_upsert")), "reviews", ["review_id", "order_id"])
+    return upsert_in_batches(table, versions, "review_score")

@@ -8,19 +8,55 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.marts import monthly_kpis_job
-from tillroll.plans.sales import daily_sales, exclude_statuses, sales_daily_job
+from tillroll.operators.checks import conform
+from tillroll.plans import views
+from tillroll.plans.sales import daily_sales, daily_sales_from_tables, exclude_statuses, monthly_sales, sales_daily_job
 from tillroll.plans.staging import stage_customers, stage_order_items, stage_orders, stage_products, stage_sellers
+from tillroll.schemas import SALES_DAILY, SALES_MONTHLY
 from tillroll.session import run_dir
-from tillroll.sources.storage import publish_view, read_date_range, save_by_date, save_by_key
-from tillroll.sources.tables import Tables
+from tillroll.sources.storage import TableStore, read_date_range, save_by_date, save_by_key
+from tillroll.sources.tables import Tables, table_path
+
+
+def new_database(spark: SparkSession, name: str) -> str:
+    """An empty database with a name of its own."""
+    database = f"{name}_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE `{database}`")
+    return database
+
+
+def publish_live_kpis(spark: SparkSession, base_dir: str, database: str) -> None:
+    """Publish the daily, monthly and KPI marts in ``database`` as views over the landing tables' folders.
+
+    Every query that reads them sees the files that the folders hold by then.
+    """
+    raw = {name: f"parquet.`{table_path(base_dir, name)}`" for name in views.SOURCES["sales_daily"]}
+    for name in ("sales_daily", "sales_monthly", "monthly_kpis"):
+        views.publish(spark, database, name, raw)
+
+
+def refresh_shared_marts(spark: SparkSession, tables: Tables, folder: str, database: str) -> None:
+    """Rebuild the five marts that other sessions read by name in ``database``.
+
+    The daily and monthly marts are stored under ``folder`` and replaced
+    whole; the other three are views over the stored monthly mart and the
+    stored growth parameters.  A session that has read a table before sees
+    the new copy once it refreshes that table.
+    """
+    store = TableStore(spark, folder)
+    store.publish(database, "yoy_params", tables.yoy_params)
+    store.publish(database, "sales_daily", conform(daily_sales_from_tables(tables), SALES_DAILY))
+    store.publish(database, "sales_monthly", conform(monthly_sales(store.read("sales_daily")), SALES_MONTHLY))
+    for name in ("monthly_kpis", "yoy_anomalies", "monthly_growth"):
+        views.publish(spark, database, name, {})
 
 
 def view_query_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the monthly KPI mart as view ``monthly_kpis`` and select 2017 by name."""
-    publish_view(monthly_kpis_job(spark, base_dir), "monthly_kpis")
+    database = new_database(spark, "live")
+    publish_live_kpis(spark, base_dir, database)
     return spark.sql(
-        "SELECT * FROM monthly_kpis WHERE month BETWEEN DATE'2017-01-01' AND DATE'2017-12-01' ORDER BY month"
+        f"SELECT * FROM {database}.monthly_kpis WHERE month BETWEEN DATE'2017-01-01' AND DATE'2017-12-01' ORDER BY month"
     )
 
 

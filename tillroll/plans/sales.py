@@ -142,8 +142,12 @@ def monthly_sales(daily: DataFrame) -> DataFrame:
 
 # Jobs.
 
+def daily_sales_from_tables(t: Tables) -> DataFrame:
+    return daily_sales_from(*_enriched(t))
+
+
 def sales_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_sales_from(*_enriched(Tables(spark, base_dir)))
+    return daily_sales_from_tables(Tables(spark, base_dir))
 
 
 def sales_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:

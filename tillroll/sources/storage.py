@@ -56,7 +56,11 @@ def save_by_key(df: DataFrame, table: str, path: str, keys: Sequence[str], bucke
 
 
 def publish_view(df: DataFrame, name: str) -> None:
-    """Make ``df`` queryable by ``name``; the view re-runs its plan on every read."""
+    """Make ``df`` queryable by ``name`` in this session; the view re-runs its plan on every read.
+
+    It reads the files that its tables had when ``df`` was made.  A view that
+    follows its tables, and lasts, is defined in SQL: see ``tillroll.plans.views``.
+    """
     df.createOrReplaceTempView(name)
 
 
@@ -98,17 +102,37 @@ class TableStore:
         copies = (f"{self.folder}/{name}/{n}" for n in reversed(self._names(name)) if n.startswith("copy-"))
         return next((c for c in copies if self.exists(f"{c}/_SUCCESS")), None)
 
+    def batches(self, name: str) -> list[str]:
+        """The finished batches stored since the current copy of ``name``, oldest first."""
+        since = "batch-" + (self.current(name) or "").rpartition("/copy-")[2]
+        later = (f"{self.folder}/{name}/{n}" for n in self._names(name) if n.startswith("batch-") and n > since)
+        return [b for b in later if self.exists(f"{b}/_SUCCESS")]
+
     def read(self, name: str) -> DataFrame:
         path = self.current(name)
         if path is None:
             raise FileNotFoundError(f"no finished copy of table {name!r} under {self.folder}")
         return self.spark.read.parquet(path)
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Store a new copy of ``name`` and return it, read back."""
-        path = f"{self.folder}/{name}/copy-{_new_id()}"
+    def write(self, name: str, df: DataFrame, kind: str = "copy-") -> DataFrame:
+        """Store a new copy of ``name``, or a batch beside its copies, and return it, read back."""
+        path = f"{self.folder}/{name}/{kind}{_new_id()}"
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def publish(self, database: str, name: str, df: DataFrame) -> None:
+        """Store a new copy of ``name`` and make it the table of that name in ``database``.
+
+        The catalog entry moves from the old copy to the finished new one in
+        one step, so a reader finds either of them, whole.
+        """
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.write(name, df).schema)
+        table, path = f"`{database}`.`{name}`", self.current(name)
+        if self.spark.catalog.tableExists(table):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(table)
+        else:
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{path}'")
 
     def open_build(self) -> str:
         """Id of the newest build if it was interrupted, else of a new one."""
