@@ -11,8 +11,11 @@ from tillroll.plans import (
     current,
     enrich,
     marts,
+    products,
     publish,
     quality,
+    restatements,
+    reviews,
     sales,
     sql,
     staging,
@@ -51,6 +54,12 @@ JOBS = {
     "repeat_buyers_monthly": breakdowns.repeat_buyers_monthly_job,
     "status_mix_monthly": breakdowns.status_mix_monthly_job,
     "late_arrivals_monthly": breakdowns.late_arrivals_monthly_job,
+    "revenue_restatements": restatements.revenue_restatements_job,
+    "buyer_cohorts": breakdowns.buyer_cohorts_job,
+    "product_abc_classes": products.product_abc_classes_job,
+    "category_affinity": products.category_affinity_job,
+    "complaint_words": reviews.complaint_words_job,
+    "check_references": quality.check_references_job,
     "category_monthly_sales": breakdowns.category_monthly_sales_job,
     "category_growth": breakdowns.category_growth_job,
     "buyer_state_monthly": breakdowns.buyer_state_monthly_job,
@@ -91,6 +100,7 @@ def test_matches_reference_sql(spark, sf001, name):
 ODD_SAMPLE = [
     "stage_reviews", "items_current", "sales_daily", "monthly_growth", "yoy_anomalies", "payments_vs_items",
     "status_mix_monthly", "late_arrivals_monthly", "buyer_state_monthly", "kpi_scorecard", "quarantine_bad_orders",
+    "revenue_restatements", "buyer_cohorts", "product_abc_classes", "category_affinity", "complaint_words", "check_references",
 ]
 
 

@@ -41,3 +41,14 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 
 def rounded_ratio(num: Column | str, den: Column | str, scale: int, precision: int = 18) -> Column:
     return rounded(ratio(num, den), scale, precision)
+
+
+def exact_share(num: Column, den: Column, scale: int) -> Column:
+    """``num / den`` of whole, non-negative numbers, rounded half up, NULL when ``den`` is 0; exact for products of counts.
+
+    Dividing such long decimals would round twice, as Spark cuts their quotient to a few places.
+    """
+    n, d = num.cast("decimal(38,0)"), F.nullif(den.cast("decimal(38,0)"), F.lit(0))
+    halves = n * (2 * 10**scale) + d
+    units = (halves - F.pmod(halves, 2 * d)) / (2 * d)  # divides evenly
+    return (units.cast("decimal(38,0)") / F.lit(10**scale)).cast(T.DecimalType(18, scale))

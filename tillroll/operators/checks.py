@@ -106,6 +106,17 @@ def contract_violations(df: DataFrame, contract: T.StructType, keys: Sequence[st
     return df.select(*keys, F.explode(found).alias("_m")).select(*keys, "_m.column_name", "_m.value")
 
 
+def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """One row: how many ``orphans`` of ``child`` have a value that no row of ``parent`` has, and their ``orphan_values``.
+
+    A NULL refers to nothing and is no orphan.  Rows are counted per value
+    before the join, so a value with many rows is joined once.
+    """
+    values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    lost = values.join(parent.select(F.col(parent_column).alias("value")), "value", "left_anti")
+    return lost.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("orphans"), F.count(F.lit(1)).alias("orphan_values"))
+
+
 # Reports.
 
 @dataclass(frozen=True)

@@ -124,6 +124,23 @@ def repeat_buyers_monthly(raw_orders: DataFrame, raw_customers: DataFrame) -> Da
     return agg.withColumn("new_buyers", F.col("buyers") - F.col("returning"))
 
 
+def buyer_cohorts(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Of the persons who first bought in a month, how many bought again so many months later.
+
+    One row per cohort and distance with at least one order; ``retention`` is
+    ``active / buyers``, and everybody is active in the cohort's own month.
+    """
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    months = buyer_months(raw_orders, raw_customers).withColumn("cohort", first)
+    since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    active = months.groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active"))
+    buyers = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return active.select(
+        "cohort", "months_since", buyers.alias("buyers"), "active",
+        rounded_ratio(count_dec("active"), count_dec(buyers), 4).alias("retention"),
+    )
+
+
 def status_mix_monthly(raw_orders: DataFrame) -> DataFrame:
     """Per purchase month: current orders per status, compared regardless of case and surrounding spaces."""
     return current_orders(raw_orders).groupBy(
@@ -421,6 +438,11 @@ def repeat_buyers_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeat_buyers_monthly(t.order_headers, t.customers)
 
 
+def buyer_cohorts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return buyer_cohorts(t.order_headers, t.customers)
+
+
 def status_mix_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return status_mix_monthly(Tables(spark, base_dir).order_headers)
 

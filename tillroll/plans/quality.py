@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
 from tillroll.functions.numeric import count_dec, rounded_ratio
-from tillroll.operators.checks import Check, check_report, contract_violations, in_range, not_null, reconcile, satisfies, unique, unique_together
+from tillroll.operators.checks import Check, check_report, contract_violations, in_range, not_null, orphans, reconcile, satisfies, unique, unique_together
 from tillroll.plans.enrich import enrich_items, enrich_orders
 from tillroll.plans.marts import monthly_growth, monthly_kpis, yoy_anomalies
 from tillroll.plans.sales import daily_sales_from, monthly_sales, sale_rows_from
@@ -115,6 +117,27 @@ def growth_range_check(growth: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
+#: Columns of the landing tables that name a row of another table.
+REFERENCES = {
+    "order_items.order_id": "order_headers.order_id",
+    "payments.order_id": "order_headers.order_id",
+    "order_reviews.order_id": "order_headers.order_id",
+    "order_headers.customer_id": "customers.customer_id",
+    "order_items.product_id": "products.product_id",
+    "order_items.seller_id": "sellers.seller_id",
+    "products.product_category_name": "category_names.product_category_name",
+}
+
+
+def check_references(t: Tables) -> DataFrame:
+    """One row per reference: rows and distinct values that name something that doesn't exist."""
+    parts = []
+    for child, parent in REFERENCES.items():
+        (table, column), (of, key) = child.split("."), parent.split(".")
+        parts.append(orphans(t[table], column, t[of], key).select(F.lit(child).alias("child"), F.lit(parent).alias("parent"), "*"))
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("orphans") == 0)
+
+
 # KPI scorecard.
 
 #: How each dictionary KPI is evaluated from monthly revenue, items and orders.
@@ -197,6 +220,10 @@ def check_contract_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return contract_violations(items, NARROW_ITEMS_CONTRACT, ["order_id", "order_item_id"])
 
 
+def check_references_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return check_references(Tables(spark, base_dir))
+
+
 def quality_report_staging_job(spark: SparkSession, base_dir: str) -> DataFrame:
     models = build_models(Tables(spark, base_dir))
     return check_report(models, STAGING_CHECKS)

@@ -45,10 +45,11 @@ def sale_rows_from(t: Tables, buyer_columns: Sequence[str] = ("customer_unique_i
 
     Column pruning drops whatever a caller does not select.
     """
-    return sale_rows(*_enriched(t, buyer_columns))
+    return sale_rows(*sale_sides(t, buyer_columns))
 
 
-def _enriched(t: Tables, buyer_columns: Sequence[str] = ("customer_unique_id",)) -> tuple[DataFrame, DataFrame]:
+def sale_sides(t: Tables, buyer_columns: Sequence[str] = ("customer_unique_id",)) -> tuple[DataFrame, DataFrame]:
+    """Enriched orders and enriched lines, the two sides of sale rows."""
     customers = stage_customers(t.customers).select("customer_id", *buyer_columns)
     orders = orders_with_buyer(stage_orders(t.order_headers), customers)
     return orders, enrich_items(stage_order_items(t.order_items), stage_products(t.products), stage_sellers(t.sellers))
@@ -143,7 +144,7 @@ def monthly_sales(daily: DataFrame) -> DataFrame:
 # Jobs.
 
 def daily_sales_from_tables(t: Tables) -> DataFrame:
-    return daily_sales_from(*_enriched(t))
+    return daily_sales_from(*sale_sides(t))
 
 
 def sales_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
