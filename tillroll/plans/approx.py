@@ -9,7 +9,7 @@ from tillroll.functions.dates import month_start
 from tillroll.operators.graph import connected_components
 from tillroll.operators.sketches import approx_distinct, approx_quantiles, bernoulli_sample, heavy_hitters
 from tillroll.plans.breakdowns import category_sale_lines
-from tillroll.plans.sales import daily_sales, monthly_sales, sale_rows_from
+from tillroll.plans.sales import daily_sales_from_tables, monthly_sales, sale_rows_from
 from tillroll.sources.tables import Tables
 
 QUANTILES = [0.5, 0.9, 0.99]
@@ -95,8 +95,8 @@ def approx_heavy_sellers_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sampled_monthly_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = sale_rows_from(Tables(spark, base_dir))
-    return sampled_monthly_revenue(rows, monthly_sales(daily_sales(rows)))
+    t = Tables(spark, base_dir)
+    return sampled_monthly_revenue(sale_rows_from(t), monthly_sales(daily_sales_from_tables(t)))
 
 
 def copurchase_components_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tillroll.functions.numeric import count_dec, money, ratio, rounded, rounded
 from tillroll.functions.timeseries import growth, moving_average, series_window
 from tillroll.plans.current import current_items, current_orders
 from tillroll.plans.enrich import translate_categories
-from tillroll.plans.sales import sale_rows_from
+from tillroll.plans.sales import order_totals, sale_rows_from, sale_sides
 from tillroll.plans.staging import stage_customers, stage_payments, stage_products, stage_reviews, stage_sellers
 from tillroll.sources.tables import Tables
 
@@ -206,11 +206,14 @@ def category_growth(cms: DataFrame) -> DataFrame:
     )
 
 
-def buyer_state_monthly(rows: DataFrame) -> DataFrame:
-    """Per purchase month and buyer state (case and spaces folded): orders, revenue, average order value."""
-    agg = rows.groupBy(month_start("order_date").alias("month"), folded("customer_state", upper=True).alias("state")).agg(
+def buyer_state_monthly(totals: DataFrame) -> DataFrame:
+    """Per purchase month and buyer state (case and spaces folded): orders, revenue, average order value.
+
+    ``totals`` are ``order_totals`` by purchase date and buyer state.
+    """
+    agg = totals.groupBy(month_start("order_date").alias("month"), folded("customer_state", upper=True).alias("state")).agg(
         F.count_distinct("order_id").alias("orders"),
-        money(F.sum("price")).alias("revenue"),
+        money(F.sum("_revenue")).alias("revenue"),
     )
     return agg.withColumn("aov", rounded_ratio("revenue", count_dec("orders"), 2))
 
@@ -461,7 +464,8 @@ def category_growth_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def buyer_state_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return buyer_state_monthly(sale_rows_from(Tables(spark, base_dir), ["customer_unique_id", "customer_state"]))
+    sides = sale_sides(Tables(spark, base_dir), ["customer_state"])
+    return buyer_state_monthly(order_totals(*sides, by=["order_date", "customer_state"]))
 
 
 def seller_state_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:

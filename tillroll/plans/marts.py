@@ -24,6 +24,7 @@ from tillroll.operators.checks import conform
 from tillroll.operators.joins import with_params
 from tillroll.plans.sales import monthly_sales, sales_daily_job
 from tillroll.schemas import MONTHLY_GROWTH, MONTHLY_KPIS, YOY_ANOMALIES
+from tillroll.session import materialised
 from tillroll.sources.tables import Tables
 
 #: The sales dashboard shows months from 2016-01-01 to 2018-07-31, both inclusive.
@@ -163,6 +164,6 @@ def yoy_anomalies_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dashboard_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    monthly = _monthly(spark, base_dir)
+    monthly = materialised(_monthly(spark, base_dir), "sales-monthly")  # one row per month, read twice
     params = Tables(spark, base_dir).yoy_params
     return dashboard_feed(monthly_kpis(monthly), monthly_growth(monthly, params)).orderBy("month")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tillroll.functions.numeric import count_dec, rounded_ratio
 from tillroll.operators.checks import Check, check_report, contract_violations, in_range, not_null, orphans, reconcile, satisfies, unique, unique_together
 from tillroll.plans.enrich import enrich_items, enrich_orders
 from tillroll.plans.marts import monthly_growth, monthly_kpis, yoy_anomalies
-from tillroll.plans.sales import daily_sales_from, monthly_sales, sale_rows_from
+from tillroll.plans.sales import daily_sales_from, monthly_sales, order_totals, sale_sides
 from tillroll.plans.staging import (
     stage_customers,
     stage_order_items,
@@ -23,6 +24,7 @@ from tillroll.plans.staging import (
     stage_sellers,
 )
 from tillroll.schemas import ddl
+from tillroll.session import materialised
 from tillroll.sources.tables import Tables
 
 # The declared checks of the staging models.
@@ -83,11 +85,11 @@ def mart_checks(yoy_floor=None, yoy_cap=None) -> list[Check]:
     return checks
 
 
-def build_models(t: Tables) -> dict[str, DataFrame]:
+def build_models(t: Tables, stored: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> dict[str, DataFrame]:
     """The fourteen models as lazy DataFrames, wired by their lineage.
 
-    Several checks read the same upstream models; within one report job
-    adaptive execution reuses their shared shuffle stages.
+    The daily and monthly marts go through ``stored``, which may keep them as
+    tables, so that all that reads them starts from there.
     """
     m: dict[str, DataFrame] = {
         "stage_orders": stage_orders(t.order_headers),
@@ -101,8 +103,8 @@ def build_models(t: Tables) -> dict[str, DataFrame]:
     m["orders_enriched"] = enrich_orders(m["stage_orders"], m["stage_customers"])
     m["items_enriched"] = enrich_items(m["stage_order_items"], m["stage_products"], m["stage_sellers"])
 
-    m["sales_daily"] = daily_sales_from(m["orders_enriched"], m["items_enriched"])
-    m["sales_monthly"] = monthly_sales(m["sales_daily"])
+    m["sales_daily"] = stored(daily_sales_from(m["orders_enriched"], m["items_enriched"]), "sales-daily")
+    m["sales_monthly"] = stored(monthly_sales(m["sales_daily"]), "sales-monthly")
     m["monthly_kpis"] = monthly_kpis(m["sales_monthly"])
     m["monthly_growth"] = monthly_growth(m["sales_monthly"], t.yoy_params)
     m["yoy_anomalies"] = yoy_anomalies(m["sales_monthly"], t.yoy_params)
@@ -161,11 +163,14 @@ def range_test(value, acceptable_range):
     )
 
 
-def kpi_scorecard(rows: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Each dictionary KPI per month from a true distinct order count, tested against its range."""
-    monthly = rows.groupBy(month_start("order_date").alias("month")).agg(
-        F.sum("price").alias("revenue"),
-        F.count("order_item_id").alias("items"),
+def kpi_scorecard(totals: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Each dictionary KPI per month from a true distinct order count, tested against its range.
+
+    ``totals`` are ``order_totals`` by purchase date.
+    """
+    monthly = totals.groupBy(month_start("order_date").alias("month")).agg(
+        F.sum("_revenue").alias("revenue"),
+        F.sum("_items").alias("items"),
         F.count_distinct("order_id").alias("orders"),
     )
     kpis = definitions.select("kpi", "acceptable_range")
@@ -229,9 +234,9 @@ def quality_report_staging_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return check_report(models, STAGING_CHECKS)
 
 
-def quality_report_marts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    models = build_models(t)
+def quality_report_marts(t: Tables) -> DataFrame:
+    """The declared checks of the enriched models and marts; the marts are stored once and read by every check."""
+    models = build_models(t, stored=materialised)
     checks = [c for c in mart_checks() if c.kind != "range" or c.model != "monthly_growth"]
     report = check_report(models, checks)
     growth = growth_range_check(models["monthly_growth"], t.yoy_params).select(
@@ -243,9 +248,13 @@ def quality_report_marts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.unionByName(growth)
 
 
+def quality_report_marts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality_report_marts(Tables(spark, base_dir))
+
+
 def kpi_scorecard_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return kpi_scorecard(sale_rows_from(t), t.kpi_definitions)
+    return kpi_scorecard(order_totals(*sale_sides(t)), t.kpi_definitions)
 
 
 def reconcile_months(monthly: DataFrame, daily: DataFrame, tolerance: float = 0.0001) -> DataFrame:

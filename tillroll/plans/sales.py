@@ -76,29 +76,36 @@ def daily_sales(rows: DataFrame, date_col: str = "order_date") -> DataFrame:
     return _per_day(per_order)
 
 
-def daily_sales_from(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
-    """``daily_sales`` of enriched orders and lines, with each order's lines summed before the join.
-
-    The sums are formed map-side, so an order with a huge number of lines
-    costs one row per task.  The join then meets one row per order, both fact
-    tables are read once, and repeated order rows still count their lines each.
+def order_totals(
+    orders: DataFrame, items: DataFrame, by: Sequence[str] = ("order_date",), statuses: Sequence[str] = EXCLUDED_STATUSES
+) -> DataFrame:
+    """Lines, revenue and freight of every selling order, one row per order and ``by`` columns of its order rows.
+
+    Each order's lines are summed before the join.  The sums are formed
+    map-side, so an order with a huge number of lines costs one row per task.
+    The join then meets one row per order, both fact tables are read once,
+    and repeated order rows still count their lines each.
     """
     totals = items.groupBy("order_id").agg(
         F.count("order_item_id").alias("_items"),
         F.sum("price").alias("_revenue"),
         F.sum("freight_value").alias("_freight"),
     )
-    per_order = (
+    return (
         exclude_statuses(orders, statuses)
         .join(totals, "order_id", "left")
-        .groupBy("order_date", "order_id")
+        .groupBy(*by, "order_id")
         .agg(
             F.sum(F.coalesce("_items", F.lit(0))).alias("_items"),
             F.sum("_revenue").alias("_revenue"),
             F.sum("_freight").alias("_freight"),
         )
     )
-    return _per_day(per_order)
+
+
+def daily_sales_from(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """``daily_sales`` of enriched orders and lines."""
+    return _per_day(order_totals(orders, items, statuses=statuses))
 
 
 def _per_day(per_order: DataFrame) -> DataFrame:

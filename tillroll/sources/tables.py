@@ -24,6 +24,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     missing = [c for c in RAW[name].names if c not in stored.columns]
     if missing:
         raise ValueError(f"table {name!r} lacks the columns {missing}; it has {stored.columns}")
+    if all(stored.schema[f.name].dataType == f.dataType for f in RAW[name]):
+        return stored.select(RAW[name].names)
     return spark.read.schema(RAW[name]).parquet(table_path(base_dir, name))
 
 
