@@ -112,6 +112,13 @@ def test_forecast_follows_a_lasting_fall(spark):
     assert len(out) == 3 and all(250 < r.forecast_revenue < 450 and r.fitted_months == 18 for r in out)
 
 
+def test_forecast_never_falls_below_zero(spark):
+    rows = [(date(2017, n, 1), D(max(10, 9000 - 1200 * n))) for n in range(1, 10)]
+    out = trend_forecast(spark.createDataFrame(rows, "month date, revenue decimal(18,2)"), damping=1.0).collect()
+    assert len(out) == 3 and all(0 <= r.lower <= r.forecast_revenue <= r.upper for r in out)
+    assert min(r.forecast_revenue for r in out) == 0 < max(r.upper for r in out)
+
+
 def test_forecast_of_short_series(spark):
     schema = "month date, revenue decimal(18,2)"
     assert trend_forecast(spark.createDataFrame([(None, D(5)), (date(2018, 1, 1), None)], schema)).count() == 0

@@ -103,6 +103,15 @@ def test_hourly_orders_drop_late_rows(spark, tmp_path):
     assert_same_rows(out, [(datetime(2018, 3, 1, 14), 2, 3), (datetime(2018, 3, 10, 1), 1, 1)])
 
 
+def test_purchase_in_the_far_future_drops_no_other_hour(spark, tmp_path):
+    path = str(tmp_path / "orders")
+    hour = lambda n: datetime(2018, 3, 1 + n, 9)
+    later = [[order(f"o{n}", "x", hour(n), hour(n).replace(minute=30))] for n in range(1, 12)]
+    land(spark, path, "order_headers", [[order("wrong", "x", datetime(2099, 1, 1, 5), datetime(2018, 3, 1, 8))], *later])
+    out = hourly_orders(spark, path, str(tmp_path / "job"))
+    assert_same_rows(out, [(datetime(2099, 1, 1, 5), 1, 1), *((hour(n), 1, 1) for n in range(1, 12))])
+
+
 def test_line_dedup_keeps_corrections(spark, tmp_path):
     path = str(tmp_path / "lines")
     a = line("a", 1, "10.00", datetime(2018, 1, 1))

@@ -11,6 +11,9 @@ forecast as the line's value at the last month plus the slope times
 band is the prediction interval of the fit at that damped distance, ``z``
 residual standard errors wide.
 
+Revenue can't be negative: where a falling line would pass 0, forecast and
+band stay there.
+
 The last month may still be open.  Its revenue is then scaled up by the share
 of its days that have passed, and it weighs as much less.
 """
@@ -84,7 +87,7 @@ def trend_forecast(
     x = h if damping == 1 else F.lit(damping) * (F.lit(1.0) - F.pow(F.lit(damping), h)) / F.lit(1.0 - damping)
     point = F.col("my") + slope * (x - F.col("mx"))
     spread = F.lit(z) * error * F.sqrt(1 + (1 + F.pow(x - F.col("mx"), 2) / F.col("vx")) / F.col("n"))
-    money = lambda c: F.round(c, 2).cast("decimal(18,2)")
+    money = lambda c: F.round(F.when(c < 0, 0.0).otherwise(c), 2).cast("decimal(18,2)")
     return steps.select(
         F.add_months("last_month", F.col("step")).alias("month"),
         money(point).alias("forecast_revenue"),

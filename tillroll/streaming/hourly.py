@@ -36,15 +36,17 @@ def on_time(orders: DataFrame, hours: int = LATENESS_HOURS) -> DataFrame:
 def hourly_order_counts(orders: DataFrame, hours: int = LATENESS_HOURS) -> DataFrame:
     """Rows per (purchase hour, order id) among on-time rows, with state released by a watermark.
 
-    ``window_start`` is the zoneless purchase hour; ``event_window`` is the
-    same hour read as UTC, which the watermark tracks, so that no change of
-    the clocks in the session's zone moves it.
+    ``window_start`` is the zoneless purchase hour; ``event_window`` is that
+    hour, or the hour of arrival if that was earlier, read as UTC.  The
+    watermark tracks it, so that neither a change of the clocks in the
+    session's zone nor a purchase time in the far future moves it.
 
     Rows arrive in arrival order, so an on-time row's purchase time is never
-    older than the newest purchase time seen minus ``hours``: the watermark
-    never drops an on-time row.
+    older than the newest arrival seen minus ``hours``: the watermark never
+    drops an on-time row.
     """
-    kept = on_time(orders, hours).withColumn("_event", F.timestamp_micros(arrival_micros(F.col("order_purchase_timestamp"))))
+    known_by = F.least("order_purchase_timestamp", "ingested_at")
+    kept = on_time(orders, hours).withColumn("_event", F.timestamp_micros(arrival_micros(known_by)))
     return (
         kept.withWatermark("_event", f"{hours} hours")
         .groupBy(
