@@ -1,5 +1,6 @@
 """Stored ids and token totals against encoding each text directly."""
 
+import random
 import zlib
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tillroll.llm import id_store, token_totals
-from tillroll.llm.tokens import tokenizer_file
+from tillroll.llm.tokens import SPACE_DROPS, SPACE_LEADS, WordCoder, tokenizer_file
 from tillroll.session import run_dir
 
 TEXTS = [None, "", " \n", "Some words, some MORE words.", "long " * 40_000, "🙂 é"] + [f"text {i} " * i for i in range(90)]
@@ -78,3 +79,17 @@ def test_totals_follow_inserts_deletes_and_revisions(spark):
         want[source, lang, "v1"] = documents + 1, tokens + len(ids(text))
     got = ledger.totals(["first", "second", "third", "second"]).collect()
     assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == want and len(got) == len(want)
+
+
+@pytest.mark.parametrize("name,spaces", [("byte_bpe_50k.json", SPACE_LEADS), ("word_bpe_49k.json", SPACE_DROPS)])
+def test_remembered_words_have_the_ids_of_whole_texts(name, spaces):
+    """Words of every kind of letter, with marks before, inside and after them, and in texts met before."""
+    pick, ids = random.Random(7), encoder(name)
+    letters = ["a", "Z", "é", "É", "ß", "ñ", "ÿ", "×", "ª", "µ", "é", "Ω", "ǆ", "字", "7", "'", "'s", "_", ",", ".", "$$$", "~", "`", "\xad", "<|endoftext|>"]
+    gaps = [" ", " ", " ", "  ", "\n", " \n\n", "\t", "\xa0", " "]
+    texts = ["".join("".join(pick.choices(letters, k=pick.randint(1, 6))) + pick.choice(gaps) for _ in range(30)) for _ in range(400)]
+    coder = WordCoder(tokenizer_file(name), spaces, remember=100_000)
+    for _ in range(2):
+        for k in range(0, len(texts), 50):
+            got = [np.frombuffer(raw, "<u4").tolist() for raw in coder.encode(texts[k : k + 50])]
+            assert got == [ids(t) for t in texts[k : k + 50]]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import sys
 import types
 from collections.abc import Iterator
@@ -32,6 +33,20 @@ END_ID = 2
 
 BYTES_PER_ID = 4
 
+#: A word of Latin letters and the marks after it (no apostrophe).  The tokenizers' patterns always part the two and
+#: never the letters, so such a word can go straight to the merging of letters, which takes a third of the time.
+PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-^`{-~]*)").fullmatch
+
+
+def byte_letters() -> dict[int, str]:
+    """How vocabularies write the UTF-8 bytes of Latin characters: visible bytes as themselves, the others from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    letter = {b: chr(b) for b in visible} | {b: chr(0x100 + n) for n, b in enumerate(sorted({*range(0x100)} - {*visible}))}
+    return {c: "".join(letter[b] for b in chr(c).encode()) for c in range(0x100)}
+
+
+LETTERS = byte_letters()
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
@@ -53,7 +68,7 @@ class WordCoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.remember = remember
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
         self.size = 0
         if spaces == SPACE_LEADS:
             self.cut = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+").findall
@@ -61,6 +76,7 @@ class WordCoder:
         else:
             self.cut = lambda text: text.replace("\n", " ").split(" ")
             self.divider = " \x01 "
+        self.lower = spaces == SPACE_DROPS
         self.divider_id = self._encode([self.divider])[0]
         if len(self.divider_id) != BYTES_PER_ID:
             raise ValueError("the divider is not a single token of this vocabulary")
@@ -70,7 +86,26 @@ class WordCoder:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
     def _learn(self, pieces: set[str]) -> None:
-        """Add the ids of new pieces: many in one call, divided by a token that none of them holds."""
+        """Add the ids of new pieces."""
+        plain, mixed = [], set()
+        for piece in pieces:
+            if match := PLAIN(piece):
+                plain.append((piece, *match.groups()))
+                mixed.add(match[2])
+            else:
+                mixed.add(piece)
+        self._learn_mixed(mixed.difference(self.known))
+        merge = self.tokenizer.model.tokenize
+        for piece, word, marks in plain:
+            if (ids := self.known.get(word)) is None:
+                merged = merge((word.lower() if self.lower else word).translate(LETTERS))
+                ids = self.known[word] = struct.pack(f"<{len(merged)}I", *[token.id for token in merged])
+            if marks:
+                self.known[piece] = ids + self.known[marks]
+        self.size += sum(map(len, pieces)) + 200 * len(pieces)
+
+    def _learn_mixed(self, pieces: set[str]) -> None:
+        """Add the ids of pieces of any kind: many in one call, divided by a token that none of them holds."""
         mark = self.divider.strip(" ")
         alone = [p for p in pieces if mark in p or p.isspace()]
         joined = list(pieces.difference(alone))
@@ -85,12 +120,11 @@ class WordCoder:
             for piece, end in zip(part, ends, strict=True):
                 self.known[piece] = raw[start:end]
                 start = end + BYTES_PER_ID
-        self.size += sum(map(len, pieces)) + 200 * len(pieces)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a missing text has none."""
         cut = [self.cut(t) if t else () for t in texts]
-        self._learn(set().union(*cut) - self.known.keys())
+        self._learn(set().union(*cut).difference(self.known))
         ids = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
         if self.size > self.remember:
             self.known = dict(islice(self.known.items(), len(self.known) // 2))
