@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tillroll.llm import language
+from tillroll.llm.sampling import place
 
 
 def test_held_out_documents_are_told_right(spark, sf001):
@@ -34,3 +35,18 @@ def test_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
     nothing = language.learn(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert {r.lang_pred for r in language.identify(odd, nothing).collect()} == {"und"}
+
+
+def test_rare_languages_are_learned_from_a_small_sample(spark):
+    """Of 8,000 texts 40 are in the rare language; an even draw of 200 would hold one of them."""
+    rng = random.Random(3)
+    words = {"common": ["kato", "mina", "suro"], "rare": ["zwexx", "qirf", "vluk"]}
+    rows = [(i, " ".join(rng.choices(words[k], k=20)), k) for i, k in enumerate((["rare"] + ["common"] * 199) * 40)]
+    model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=200)
+    assert model.predict("vluk qirf zwexx")[0] == "rare" and model.predict("suro kato")[0] == "common"
+
+
+def test_samples_of_tiny_shares_are_not_empty(spark):
+    keys = spark.range(4_000_000)
+    assert 1 <= keys.where(place("id") < 2e-6).count() <= 25
+    assert keys.where(place("id") < 0.25).count() / 4_000_000 - 0.25 < 0.002

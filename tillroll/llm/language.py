@@ -21,7 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.joins import broadcast_if_small
+from tillroll.llm.sampling import excerpt, place
 from tillroll.llm.tokens import text_batches
+from tillroll.session import materialised
 from tillroll.sources.tables import table_path
 
 #: Labelled texts to learn from, about, and the characters taken from a random place of each.
@@ -143,14 +146,19 @@ def _calibrate(model: LanguageModel, held: list[tuple[str, str]]) -> None:
 
 
 def learn(documents: DataFrame, sample: int = SAMPLE, chars: int = SAMPLE_CHARS) -> LanguageModel:
-    """A model from about ``sample`` rows of ``documents`` that have a ``text`` and a ``lang``."""
+    """A model from about ``sample`` rows of ``documents`` that have a ``text`` and a ``lang``.
+
+    Half of the sample is drawn from all rows and half in equal numbers from
+    each language, so that a rare one is learned however large the table is.
+    """
     labelled = documents.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    share = min(1.0, sample / max(1, labelled.count()))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(1_000_000 * share)
-    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.length("text") - chars, F.lit(1))).cast("int")
-    rows = labelled.where(drawn).select(
-        "doc_id", F.substring("text", start + 1, F.lit(chars)).alias("text"), "lang"
-    ).toArrow().sort_by([("doc_id", "ascending"), ("lang", "ascending"), ("text", "ascending")])
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
+    overall = sizes.agg(F.sum("_rows").alias("_all"), F.count(F.lit(1)).alias("_languages"))
+    share = sample / 2 / F.col("_all") + sample / 2 / F.col("_languages") / F.col("_rows")
+    shares = materialised(sizes.crossJoin(F.broadcast(overall)).select("lang", share.alias("_share")), "language-shares")
+    rows = labelled.select("doc_id", "text", "lang").join(broadcast_if_small(shares), "lang").where(
+        place("doc_id") < F.col("_share")
+    ).select("doc_id", excerpt("text", "doc_id", chars).alias("text"), "lang").toArrow().sort_by([("doc_id", "ascending"), ("lang", "ascending"), ("text", "ascending")])
     return train(rows.column("text").to_pylist(), rows.column("lang").to_pylist())
 
 

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.sampling import excerpt, place
 from tillroll.llm.tokens import text_batches
 from tillroll.sources.tables import table_path
 
@@ -30,6 +31,8 @@ Span = tuple[int, int, str]
 
 #: Texts to learn from, about, and stretches taken from them at most.
 SAMPLE = 3000
+#: Characters taken from each of these texts at most.
+SAMPLE_CHARS = 20_000
 STRETCHES = 600
 LONGEST_EXAMPLE = 200
 EPOCHS = 6
@@ -242,12 +245,12 @@ def personal_data(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
 
     Counts and checksum are those of the strict matches; ``spans`` holds all,
     as ``kind:start:end`` in characters.  A missing text is empty.  The model
-    learns from about ``sample`` texts with digits.
+    learns from stretches of about ``sample`` texts with digits.
     """
     digits = documents.where(F.col("text").rlike("[0-9]")).select("doc_id", "text")
     share = min(1.0, sample / max(1, documents.count()))
-    drawn = digits.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(1_000_000 * share))
-    texts = sorted(r.text for r in drawn.select("text").toLocalIterator())
+    drawn = digits.where(place("doc_id") < share).select(excerpt("text", "doc_id", SAMPLE_CHARS).alias("text"))
+    texts = sorted(r.text for r in drawn.toLocalIterator())
     shared = documents.sparkSession.sparkContext.broadcast(train(texts))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
