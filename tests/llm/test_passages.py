@@ -119,3 +119,20 @@ def test_lines_with_a_fifth_of_other_words_are_found(spark):
     assert all(r.doc_id >= 1000 for r in got)
     found = [sum((r.doc_id - 1000) % len(lengths) == k for r in got) for k in range(len(lengths))]
     assert min(found) >= 95 and sum(found) >= 0.98 * 900, found
+
+
+def test_lines_that_share_a_crowded_key_all_meet(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(3000)]
+    prints = sorted(rng.getrandbits(63) for _ in texts)
+    prints[-1] = prints[0] | 1 << 62  # one bit apart, with about half of the others between them
+    texts[-1] = texts[0]
+    rows = [(p, [8], t) for p, t in zip(prints, texts)]
+    lines = spark.createDataFrame(rows, "print long, keys array<int>, text string").repartition(3)
+    alone = spark.createDataFrame([], "print long, component long")
+    for together in (10_000, 700):
+        found = repeated_lines.edited_links(lines, alone, 0.8, together, share=1).collect()
+        assert (min(prints[0], prints[-1]), max(prints[0], prints[-1])) in {(r["first"], r["print"]) for r in found}
+    linked = spark.createDataFrame([(prints[0], 1), (prints[-1], 1)], "print long, component long")
+    found = {(r["first"], r["print"]) for r in repeated_lines.edited_links(lines, linked, 0.8).collect()}
+    assert (prints[0], prints[-1]) not in found
