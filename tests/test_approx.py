@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from tillroll.operators.graph import connected_components
+from tillroll.operators.graph import _links, connected_components
 from tillroll.operators.sketches import heavy_hitters
 from tillroll.plans.approx import (
     approx_distinct_buyers_monthly,
@@ -109,6 +109,13 @@ def test_components_match_union_find(spark):
     assert got == _brute_components(pairs)
 
 
+def test_lone_items_and_equal_groups_add_no_links(spark):
+    # Made-up orders: only two different products link anything, however often they are bought together.
+    pairs = [(f"lone{i}", f"p{i}") for i in range(9)] + [(f"o{i}", p) for i in range(9) for p in ("a", "b", "b")]
+    links = _links(spark.createDataFrame(pairs, "order_id string, product_id string"), "order_id", "product_id")
+    assert sorted(tuple(r) for r in links.collect()) == [("a", "a"), ("a", "b")]
+
+
 def test_components_on_the_tables(spark, sf0001):
     items = Tables(spark, sf0001).order_items
     pairs = [(r.order_id, r.product_id) for r in items.select("order_id", "product_id").collect() if r.order_id and r.product_id]

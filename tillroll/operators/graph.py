@@ -1,6 +1,8 @@
 """Connected components of a bipartite membership graph (items linked through shared groups).
 
-Label propagation with min-labels: every item starts with its own id as
+Groups are first reduced to what links items: those of one item are left out,
+and those with the same smallest item become one.  Label propagation with
+min-labels follows: every item starts with its own id as
 label; each round a group takes the smallest label among its items and every
 item takes the smallest label among its groups.  Each round then jumps
 pointers once: an item's label is itself an item of the same component, so
@@ -21,14 +23,26 @@ from pyspark.sql import functions as F
 from tillroll.session import materialised
 
 
+def _links(known: DataFrame, group: str, item: str) -> DataFrame:
+    """``group, item`` pairs that connect the same items, with each group named by its smallest item.
+
+    Groups of one item link nothing and are left out; groups with the same
+    smallest item become one.
+    """
+    ends = known.groupBy(group).agg(F.min(item).alias("_first"), F.max(item).alias("_last"))
+    linked = known.join(ends.where("_first != _last").select(group, "_first"), group)
+    return linked.select(F.col("_first").alias(group), item).distinct()
+
+
 def connected_components(edges: DataFrame, group: str, item: str) -> DataFrame:
     """``item, component, size`` for every non-NULL item in ``edges`` (``group``, ``item`` pairs).
 
     ``component`` is the smallest item id reachable through shared groups;
     ``size`` the number of items in that component.
     """
-    pairs = edges.select(group, item).where(F.col(group).isNotNull() & F.col(item).isNotNull()).distinct()
-    pairs = materialised(pairs, "pairs")
+    known = edges.select(group, item).where(F.col(group).isNotNull() & F.col(item).isNotNull())
+    items = materialised(known.select(item).distinct(), "items")
+    pairs = materialised(_links(known, group, item), "pairs")
     labels = materialised(pairs.select(item).distinct().withColumn("label", F.col(item)), "labels")
     while True:  # labels only fall, so this ends
         with_label = pairs.join(labels, item)
@@ -47,5 +61,6 @@ def connected_components(edges: DataFrame, group: str, item: str) -> DataFrame:
         labels = updated.drop("_old")
         if changed == 0:
             break
+    labels = items.join(labels, item, "left").select(item, F.coalesce("label", item).alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(item, F.col("label").alias("component"), "size")
