@@ -109,6 +109,23 @@ def test_upsert_does_not_depend_on_batches(spark, odd, tmp_path):
     assert upsert_in_batches(nothing, versions.limit(0), "order_status").count() == 0
 
 
+def test_large_batch_leaves_stored_rows_in_place(spark, tmp_path):
+    """A batch too large to broadcast moves only the stored rows whose keys it shares."""
+    rows = lambda start, status: spark.range(start, start + 50_000).select("id", F.lit(status).alias("status"), F.lit(start).alias("ingested_at"))
+    table = MergedTable(TableStore(spark, str(tmp_path)), "orders", ["id"])
+    table.apply(rows(0, "created"), "status")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        held = table._with_keys_of(table._stored(), rows(49_990, "shipped"))
+        assert "Exchange hashpartitioning" not in held._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.id for r in held.collect()) == list(range(49_990, 50_000))
+        changes = table.apply(rows(49_990, "shipped"), "status").groupBy("change").count()
+        assert_same_rows(changes, [("inserted", 49_990), ("updated", 10)])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_order_batch_reports_its_changes(spark, sf0001, tmp_path):
     """Stored rows outlive the writer; older versions, repeats and a second run of a batch change nothing."""
     day = lambda n: datetime(2018, 1, n)

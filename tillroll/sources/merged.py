@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import newest_version
+from tillroll.session import materialised
 from tillroll.sources.storage import TableStore
 
 #: Batches kept beside the stored copy before they are merged into a new one.
@@ -59,7 +60,7 @@ class MergedTable:
             merged = batch.select("*", F.lit("inserted").alias("change"), F.lit(None).cast(batch.schema[watched].dataType).alias("before"))
         else:
             # Only stored rows of the batch's keys are sorted out by version.
-            held = newest_version(stored.join(landed.select(self.keys), self.keys, "left_semi"), self.keys, self.version)
+            held = newest_version(self._with_keys_of(stored, landed), self.keys, self.version)
             rest = [c for c in batch.columns if c not in self.keys]
             old = held.select(*self.keys, F.struct(*rest).alias("_old"))
             now, then = F.col(self.version), F.col(f"_old.{self.version}")
@@ -76,6 +77,16 @@ class MergedTable:
             self.compact()
         return changes
 
+    def _with_keys_of(self, stored: DataFrame, landed: DataFrame) -> DataFrame:
+        """The rows of ``stored`` whose keys ``landed`` has too, and a few others by chance.
+
+        The keys are matched by their hashes first, so that a batch moves eight
+        bytes per stored row and not the whole table.
+        """
+        digest = F.xxhash64(*self.keys).alias("_digest")
+        shared = materialised(stored.select(digest).join(landed.select(digest), "_digest", "left_semi").distinct(), "shared-keys")
+        return stored.withColumn("_digest", digest).join(shared, "_digest", "left_semi").drop("_digest")
+
     def compact(self) -> DataFrame:
         """Merge the batches applied so far into a new whole copy."""
         return self.store.write(self.name, self.read())
