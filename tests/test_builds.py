@@ -126,6 +126,14 @@ def test_large_batch_leaves_stored_rows_in_place(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_batch_finds_stored_rows_by_two_keys(spark, tmp_path):
+    kinds = "review_id string, order_id string, score int, ingested_at int"
+    table = MergedTable(TableStore(spark, str(tmp_path)), "reviews", ["review_id", "order_id"])
+    table.apply(spark.createDataFrame([("a", "b", 1, 1), ("b", "a", 2, 1), ("a", None, 3, 1)], kinds), "score")
+    table.apply(spark.createDataFrame([("a", "b", 5, 2), ("b", "c", 4, 2), ("a", None, 1, 2)], kinds), "score")
+    assert_same_rows(table.read(), [("a", "b", 5, 2), ("b", "a", 2, 1), ("b", "c", 4, 2), ("a", None, 1, 2)])
+
+
 def test_order_batch_reports_its_changes(spark, sf0001, tmp_path):
     """Stored rows outlive the writer; older versions, repeats and a second run of a batch change nothing."""
     day = lambda n: datetime(2018, 1, n)
