@@ -85,9 +85,9 @@ def start_hourly_orders(
     )
 
 
-def hourly_orders(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+def hourly_orders(spark: SparkSession, landing: str, folder: str, files_per_trigger: int = 4) -> DataFrame:
     """Run the hourly counts to the end of ``landing``; return one row per purchase hour."""
-    run_to_end(start_hourly_orders(spark, landing, folder))
+    run_to_end(start_hourly_orders(spark, landing, folder, files_per_trigger))
     log = BatchLog(spark, f"{folder}/counts")
     keys = ["window_start", "event_window", "order_id"]
     log.compact(COUNTS_SCHEMA, keys)

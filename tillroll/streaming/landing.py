@@ -47,9 +47,9 @@ def start_items_dedup(
     )
 
 
-def items_dedup(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+def items_dedup(spark: SparkSession, landing: str, folder: str, files_per_trigger: int = 4) -> DataFrame:
     """Run the line de-duplication to the end of ``landing``; return the landed table."""
-    run_to_end(start_items_dedup(spark, landing, f"{folder}/lines", f"{folder}/checkpoint"))
+    run_to_end(start_items_dedup(spark, landing, f"{folder}/lines", f"{folder}/checkpoint", files_per_trigger))
     return spark.read.schema(RAW["order_items"]).parquet(f"{folder}/lines")
 
 
@@ -104,11 +104,11 @@ def start_review_quarantine(
     )
 
 
-def review_quarantine(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+def review_quarantine(spark: SparkSession, landing: str, folder: str, files_per_trigger: int = 4) -> DataFrame:
     """Run the review validation to the end of ``landing``; return the quarantined rows."""
     from pyspark.sql import types as T
 
-    run_to_end(start_review_quarantine(spark, landing, folder))
+    run_to_end(start_review_quarantine(spark, landing, folder, files_per_trigger))
     schema = ddl(QUARANTINE_SCHEMA)
     return BatchLog(spark, f"{folder}/quarantine").read_all(schema).drop("batch_id")
 

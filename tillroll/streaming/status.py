@@ -67,8 +67,8 @@ def order_status_table(spark: SparkSession, folder: str) -> DataFrame:
     return BatchLog(spark, f"{folder}/status").read_latest(STATUS_SCHEMA, ["order_id"])
 
 
-def order_status(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+def order_status(spark: SparkSession, landing: str, folder: str, files_per_trigger: int = 4) -> DataFrame:
     """Run the status upserts to the end of ``landing``; return the status table."""
-    run_to_end(start_order_status(spark, landing, folder))
+    run_to_end(start_order_status(spark, landing, folder, files_per_trigger))
     BatchLog(spark, f"{folder}/status").compact(STATUS_SCHEMA, ["order_id"])
     return order_status_table(spark, folder)
